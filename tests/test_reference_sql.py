@@ -1,0 +1,24 @@
+"""Every job with reference SQL returns the same rows as DuckDB does."""
+
+import pytest
+
+from folio import jobs
+from folio.plans.sql import reference_names, reference_sql
+from tests.compare import assert_same_rows, duck_rows
+
+
+@pytest.mark.parametrize("name", reference_names())
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = getattr(jobs, name)(spark, data_dir).collect()
+    want = duck_rows(data_dir, reference_sql(name))
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    data_dir = f"{data_root}/odd"
+    got = getattr(jobs, name)(spark, data_dir).collect()
+    want = duck_rows(data_dir, reference_sql(name))
+    assert_same_rows(got, want)

@@ -10,12 +10,15 @@ cluster's shared folder is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.operators.normalize import normalize_books, normalize_reviews
-from folio.plans import formats, pricing, rankings, recommend, trends
+from folio.plans import catalog, formats, pricing, rankings, recommend, trends
+from folio.plans import categories as hierarchy
+from folio.plans import reviews as review_plans
 from folio.session import run_dir
-from folio.sources.sinks import write_csv_result
-from folio.sources.tables import books_in, reviews_in
+from folio.sources.sinks import write_csv_result, write_parquet
+from folio.sources.tables import books_in, read_reviews, reviews_in
 
 # Default parameters of the jobs.
 BENCH_LABELS = ("Children's Books",)
@@ -174,3 +177,151 @@ def find_seed_book(spark, data_dir, title_text=DEFAULT_TITLE_TEXT):
 def all_book_recommendations(spark, data_dir, k=5):
     """For every catalog book, the k best-rated books that list it as also bought."""
     return recommend.all_book_recommendations(_reviews(spark, data_dir), books_in(spark, data_dir), k)
+
+
+# Catalog views ---------------------------------------------------------------
+
+def books_in_category(spark, data_dir, label=DEFAULT_CATEGORY):
+    """Listings carrying a category label in any spelling."""
+    return catalog.books_in_category(books_in(spark, data_dir), label)
+
+
+def book_prices(spark, data_dir):
+    """Numeric price of every listing."""
+    return catalog.book_prices(books_in(spark, data_dir))
+
+
+def category_paths(spark, data_dir):
+    """Distinct decoded category paths with depth and listing count."""
+    return catalog.category_paths(books_in(spark, data_dir))
+
+
+def author_names(spark, data_dir):
+    """Clean author name of every distinct brand text."""
+    return catalog.author_names(books_in(spark, data_dir))
+
+
+def title_editions(spark, data_dir):
+    """Title keys shared by several asins."""
+    return catalog.title_editions(books_in(spark, data_dir))
+
+
+def duplicate_catalog_listings(spark, data_dir):
+    """Asins listed more than once and whether their copies disagree."""
+    return catalog.duplicate_catalog_listings(books_in(spark, data_dir))
+
+
+def dangling_links(spark, data_dir):
+    """Links to books missing from the catalog."""
+    return catalog.dangling_links(books_in(spark, data_dir))
+
+
+def shelf_price_stats(spark, data_dir):
+    """Price range and mean per top-level shelf."""
+    return catalog.shelf_price_stats(books_in(spark, data_dir))
+
+
+def author_summary(spark, data_dir):
+    """Catalog size, prices and review reception per clean author."""
+    return catalog.author_summary(_reviews(spark, data_dir), _books(spark, data_dir))
+
+
+def validate_books(spark, data_dir):
+    """Catalog rows breaking each quality rule."""
+    return catalog.validate_books(books_in(spark, data_dir))
+
+
+# Review profiles and quality -------------------------------------------------
+
+def dedup_reviews(spark, data_dir, output=None):
+    """Write the review table without exact repeats and return it."""
+    path = output or run_dir(spark, "dedup_reviews")
+    write_parquet(review_plans.dedup_reviews(reviews_in(spark, data_dir)), path)
+    return read_reviews(spark, path)
+
+
+def repeated_reviews(spark, data_dir):
+    """Review rows occurring more than once, with their number of copies."""
+    return review_plans.repeated_reviews(reviews_in(spark, data_dir))
+
+
+def reviewer_activity(spark, data_dir):
+    """Volume, breadth, mean rating and active period per reviewer."""
+    return review_plans.reviewer_activity(_reviews(spark, data_dir))
+
+
+def rating_histogram_per_book(spark, data_dir):
+    """Rows per star rating for every reviewed book."""
+    return review_plans.rating_histogram_per_book(_reviews(spark, data_dir))
+
+
+def review_length_by_rating(spark, data_dir):
+    """Length of review texts per star rating."""
+    return review_plans.review_length_by_rating(normalize_reviews(reviews_in(spark, data_dir), keep_text=True))
+
+
+def verified_rating_gap(spark, data_dir):
+    """Verified against unverified mean rating per year."""
+    return review_plans.verified_rating_gap(_reviews(spark, data_dir))
+
+
+def format_share_by_year(spark, data_dir):
+    """Share of each reading format per review year."""
+    return review_plans.format_share_by_year(_reviews(spark, data_dir))
+
+
+def orphan_reviews(spark, data_dir):
+    """Reviewed books missing from the catalog."""
+    return review_plans.orphan_reviews(reviews_in(spark, data_dir), books_in(spark, data_dir))
+
+
+def unreviewed_books(spark, data_dir):
+    """Catalog books without any review."""
+    return review_plans.unreviewed_books(reviews_in(spark, data_dir), books_in(spark, data_dir))
+
+
+def book_review_stats(spark, data_dir):
+    """Review statistics for every catalog book."""
+    return review_plans.book_review_stats(_reviews(spark, data_dir), books_in(spark, data_dir))
+
+
+def validate_reviews(spark, data_dir, quarantine=None):
+    """Write rows breaking any row-level review rule to a quarantine table
+    (with the rule names) and return the number of rows per rule.
+
+    Rows that break no row-level rule add nothing to those counts, so the
+    counts are taken from the quarantine table once it is written.
+    """
+    raw = reviews_in(spark, data_dir)
+    path = quarantine or run_dir(spark, "review_quarantine")
+    write_parquet(review_plans.quarantined_reviews(review_plans.flag_review_rules(raw, books_in(spark, data_dir))), path)
+    held = spark.read.parquet(path)
+    distinct_rows = review_plans.dedup_reviews(raw).agg(F.count(F.lit(1))).scalar()
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    rule_names = review_plans.REVIEW_RULES[:-1]
+    counts = held.agg(
+        *[F.count_if(F.array_contains("rules", n)).alias(n) for n in rule_names]
+    ).withColumn("repeat", total - distinct_rows)
+    return counts.unpivot([], review_plans.REVIEW_RULES, "rule", "row_count")
+
+
+# Category hierarchy ----------------------------------------------------------
+
+def label_review_counts(spark, data_dir):
+    """Reviews per single category label at any depth."""
+    return hierarchy.label_review_counts(_reviews(spark, data_dir), _books(spark, data_dir))
+
+
+def category_rollup_counts(spark, data_dir):
+    """Reviews under every category path prefix."""
+    return hierarchy.category_rollup_counts(_reviews(spark, data_dir), _books(spark, data_dir))
+
+
+def monthly_reviews_by_shelf(spark, data_dir):
+    """Monthly reviews and mean rating per top-level shelf."""
+    return hierarchy.monthly_reviews_by_shelf(_reviews(spark, data_dir), books_in(spark, data_dir))
+
+
+def top_books_per_shelf(spark, data_dir, k=10):
+    """The most reviewed books of every top-level shelf."""
+    return hierarchy.top_books_per_shelf(_reviews(spark, data_dir), books_in(spark, data_dir), k)

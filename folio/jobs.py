@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.normalize import normalize_books, normalize_reviews
-from folio.plans import catalog, formats, pricing, rankings, recommend, trends
+from folio.plans import approx, catalog, formats, graph, pricing, rankings, recommend, trends
 from folio.plans import categories as hierarchy
 from folio.plans import reviews as review_plans
 from folio.session import run_dir
@@ -30,6 +30,8 @@ DEFAULT_HIGH_PRICE = 40
 DEFAULT_FIRST_YEAR = 2010
 DEFAULT_LAST_YEAR = 2018
 DEFAULT_TITLE_TEXT = "(Book 1)"
+# The most reviewed book, a well-linked starting point for graph walks.
+DEFAULT_SEED_ASIN = "0000000000"
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,3 +327,57 @@ def monthly_reviews_by_shelf(spark, data_dir):
 def top_books_per_shelf(spark, data_dir, k=10):
     """The most reviewed books of every top-level shelf."""
     return hierarchy.top_books_per_shelf(_reviews(spark, data_dir), books_in(spark, data_dir), k)
+
+
+# Product graph ---------------------------------------------------------------
+
+def product_link_edges(spark, data_dir):
+    """The product graph as a distinct edge table."""
+    return graph.product_link_edges(books_in(spark, data_dir))
+
+
+def link_in_degree(spark, data_dir):
+    """Distinct books pointing at each book."""
+    return graph.link_in_degree(books_in(spark, data_dir))
+
+
+def reciprocal_links(spark, data_dir):
+    """Pairs of books naming each other as also bought."""
+    return graph.reciprocal_links(books_in(spark, data_dir))
+
+
+def two_hop_also_bought(spark, data_dir, seed=DEFAULT_SEED_ASIN):
+    """Books two also-bought steps from a seed asin."""
+    return graph.two_hop_also_bought(books_in(spark, data_dir), seed)
+
+
+def also_view_components(spark, data_dir):
+    """Connected groups of books under also-viewed links."""
+    return graph.also_view_components(books_in(spark, data_dir))
+
+
+def also_bought_pagerank(spark, data_dir):
+    """PageRank of the also-bought graph."""
+    return graph.also_bought_pagerank(books_in(spark, data_dir))
+
+
+# Bounded-error summaries -----------------------------------------------------
+
+def approx_distinct_reviewers_by_shelf(spark, data_dir):
+    """Estimated distinct reviewers per top-level shelf."""
+    return approx.approx_distinct_reviewers_by_shelf(_reviews(spark, data_dir), books_in(spark, data_dir))
+
+
+def approx_price_quantiles_by_shelf(spark, data_dir):
+    """Approximate price quartiles per top-level shelf."""
+    return approx.approx_price_quantiles_by_shelf(books_in(spark, data_dir))
+
+
+def approx_top_reviewed_books(spark, data_dir, share=0.005):
+    """Books holding a large share of all review rows."""
+    return approx.approx_top_reviewed_books(reviews_in(spark, data_dir), share)
+
+
+def review_sample_by_rating(spark, data_dir, fraction=0.01, seed=7):
+    """Reproducible sample of reviews stratified by star rating."""
+    return approx.review_sample_by_rating(reviews_in(spark, data_dir), fraction, seed)

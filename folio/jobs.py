@@ -18,7 +18,8 @@ from folio.plans import categories as hierarchy
 from folio.plans import reviews as review_plans
 from folio.session import run_dir
 from folio.sources.sinks import write_csv_result, write_parquet
-from folio.sources.tables import books_in, read_reviews, reviews_in
+from folio.sources import incremental, loaders
+from folio.sources.tables import books_in, meta_lines_in, read_reviews, review_lines_in, reviews_in
 
 # Default parameters of the jobs.
 BENCH_LABELS = ("Children's Books",)
@@ -381,3 +382,50 @@ def approx_top_reviewed_books(spark, data_dir, share=0.005):
 def review_sample_by_rating(spark, data_dir, fraction=0.01, seed=7):
     """Reproducible sample of reviews stratified by star rating."""
     return approx.review_sample_by_rating(reviews_in(spark, data_dir), fraction, seed)
+
+
+# Loading ---------------------------------------------------------------------
+
+def load_reviews(spark, data_dir, output=None):
+    """Typed review table from delivered review lines, with a quarantine."""
+    root = output or run_dir(spark, "load_reviews")
+    return loaders.load_reviews(spark, review_lines_in(spark, data_dir), root)
+
+
+def load_books(spark, data_dir, output=None):
+    """Typed book table from JSON-Lines crawl files, with a quarantine."""
+    root = output or run_dir(spark, "load_books")
+    return loaders.load_books(spark, meta_lines_in(spark, data_dir), root)
+
+
+def load_books_pretty_layout(spark, data_dir, output=None):
+    """Typed book table from indented-layout crawl files, with a quarantine."""
+    root = output or run_dir(spark, "load_books_pretty_layout")
+    return loaders.load_books_pretty_layout(spark, meta_lines_in(spark, data_dir), root)
+
+
+def decode_list_columns(spark, data_dir):
+    """Crawl records with list fields decoded from JSON text."""
+    return loaders.decode_list_columns(meta_lines_in(spark, data_dir))
+
+
+def upsert_catalog(spark, data_dir, table=None):
+    """Merge the crawl feed into a catalog table in place and return it.
+
+    Without ``table`` a new catalog table is started from the listings.
+    """
+    path = table or f"{run_dir(spark, 'upsert_catalog')}/catalog"
+    return loaders.upsert_catalog(spark, books_in(spark, data_dir), meta_lines_in(spark, data_dir), path)
+
+
+def write_reviews_by_year(spark, data_dir, table=None):
+    """Write normalised reviews partitioned by year; rows written per year."""
+    path = table or f"{run_dir(spark, 'write_reviews_by_year')}/reviews"
+    return loaders.write_reviews_by_year(spark, reviews_in(spark, data_dir), path)
+
+
+def incremental_review_load(spark, data_dir, state=None, arrived_by=None):
+    """Load review lines of files not loaded before into a typed table kept
+    under ``state``; returns the table after this run."""
+    root = state or run_dir(spark, "incremental_review_load")
+    return incremental.load_new_review_files(spark, review_lines_in(spark, data_dir), root, arrived_by)

@@ -19,7 +19,16 @@ from folio.plans import reviews as review_plans
 from folio.session import run_dir
 from folio.sources.sinks import write_csv_result, write_parquet
 from folio.sources import incremental, loaders
-from folio.sources.tables import books_in, meta_lines_in, read_reviews, review_lines_in, reviews_in
+from folio.sources.tables import (
+    REVIEW_LINES,
+    books_in,
+    meta_lines_in,
+    read_reviews,
+    review_lines_in,
+    reviews_in,
+    table_path,
+)
+from folio.streaming import reviews as streaming
 
 # Default parameters of the jobs.
 BENCH_LABELS = ("Children's Books",)
@@ -429,3 +438,43 @@ def incremental_review_load(spark, data_dir, state=None, arrived_by=None):
     under ``state``; returns the table after this run."""
     root = state or run_dir(spark, "incremental_review_load")
     return incremental.load_new_review_files(spark, review_lines_in(spark, data_dir), root, arrived_by)
+
+
+# Streaming -------------------------------------------------------------------
+
+_ONCE = {"availableNow": True}
+
+
+def _review_stream(spark, data_dir):
+    return streaming.review_line_stream(spark, table_path(data_dir, REVIEW_LINES))
+
+
+def stream_review_ingest(spark, data_dir, root=None):
+    """Stream delivered review lines into the typed review table (with a
+    quarantine side output) until caught up; returns the table."""
+    root = root or run_dir(spark, "stream_review_ingest")
+    q = streaming.start_review_ingest(
+        _review_stream(spark, data_dir), f"{root}/reviews", f"{root}/quarantine", f"{root}/checkpoint", _ONCE
+    )
+    q.awaitTermination()
+    return streaming.ingested_reviews(spark, f"{root}/reviews")
+
+
+def stream_book_review_counts(spark, data_dir, root=None):
+    """Running review count and mean rating per book over the review stream."""
+    root = root or run_dir(spark, "stream_book_review_counts")
+    q = streaming.start_book_review_counts(
+        _review_stream(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", _ONCE
+    )
+    q.awaitTermination()
+    return streaming.book_review_counts(spark, f"{root}/updates")
+
+
+def stream_daily_review_counts(spark, data_dir, root=None):
+    """Reviews per UTC review day over the stream, late reviews included."""
+    root = root or run_dir(spark, "stream_daily_review_counts")
+    q = streaming.start_daily_review_counts(
+        _review_stream(spark, data_dir), f"{root}/updates", f"{root}/checkpoint", _ONCE
+    )
+    q.awaitTermination()
+    return streaming.daily_review_counts(spark, f"{root}/updates")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.normalize import normalize_books, normalize_reviews
-from folio.plans import approx, catalog, formats, graph, pricing, rankings, recommend, trends
+from folio.plans import approx, catalog, collaborative, formats, graph, pricing, rankings, recommend, similarity, trends
 from folio.plans import categories as hierarchy
 from folio.plans import reviews as review_plans
 from folio.session import run_dir
@@ -478,3 +478,25 @@ def stream_daily_review_counts(spark, data_dir, root=None):
     )
     q.awaitTermination()
     return streaming.daily_review_counts(spark, f"{root}/updates")
+
+
+# Links, overlaps and taste ---------------------------------------------------
+
+def books_linking_to_seed(spark, data_dir, seed=DEFAULT_SEED_ASIN, edge="also_buy"):
+    """Listings whose chosen link list names the seed asin."""
+    return recommend.books_linking_to(books_in(spark, data_dir), seed, edge).select("asin", "title")
+
+
+def co_reviewed_pairs(spark, data_dir, m=3):
+    """Pairs of books sharing at least m distinct reviewers."""
+    return similarity.co_reviewed_pairs(_reviews(spark, data_dir), m)
+
+
+def near_duplicate_reviews(spark, data_dir, threshold=0.8):
+    """Groups of reviews whose texts are near copies."""
+    return similarity.near_duplicate_reviews(reviews_in(spark, data_dir), threshold)
+
+
+def collaborative_recommendations(spark, data_dir, k=10):
+    """ALS recommendations of unread catalog books for every reviewer."""
+    return collaborative.collaborative_recommendations(_reviews(spark, data_dir), books_in(spark, data_dir), k)

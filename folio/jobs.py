@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.normalize import normalize_books, normalize_reviews
+from folio.operators import normalize as norm
 from folio.plans import approx, catalog, collaborative, formats, graph, pricing, rankings, recommend, similarity, trends
 from folio.plans import categories as hierarchy
 from folio.plans import reviews as review_plans
@@ -45,11 +45,11 @@ DEFAULT_SEED_ASIN = "0000000000"
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_reviews(reviews_in(spark, data_dir))
+    return norm.normalize_reviews(reviews_in(spark, data_dir))
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_books(books_in(spark, data_dir))
+    return norm.normalize_books(books_in(spark, data_dir))
 
 
 def _report(spark: SparkSession, name: str, df: DataFrame, output: str | None) -> DataFrame:
@@ -269,7 +269,7 @@ def rating_histogram_per_book(spark, data_dir):
 
 def review_length_by_rating(spark, data_dir):
     """Length of review texts per star rating."""
-    return review_plans.review_length_by_rating(normalize_reviews(reviews_in(spark, data_dir), keep_text=True))
+    return review_plans.review_length_by_rating(norm.normalize_reviews(reviews_in(spark, data_dir), keep_text=True))
 
 
 def verified_rating_gap(spark, data_dir):
@@ -500,3 +500,15 @@ def near_duplicate_reviews(spark, data_dir, threshold=0.8):
 def collaborative_recommendations(spark, data_dir, k=10):
     """ALS recommendations of unread catalog books for every reviewer."""
     return collaborative.collaborative_recommendations(_reviews(spark, data_dir), books_in(spark, data_dir), k)
+
+
+# Normalised tables -----------------------------------------------------------
+
+def normalize_reviews(spark, data_dir):
+    """Typed review rows with date, year and format derived once."""
+    return _reviews(spark, data_dir)
+
+
+def normalize_books(spark, data_dir):
+    """Typed catalog rows with clean author, decoded path and numeric price."""
+    return _books(spark, data_dir)

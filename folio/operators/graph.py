@@ -115,24 +115,34 @@ def _small_star(nbr: DataFrame) -> DataFrame:
     return moved.unionByName(centre)
 
 
+def _is_star_forest(nbr: DataFrame) -> bool:
+    """True when every node is either a centre (no smaller neighbour) or a
+    leaf whose only neighbour is a centre smaller than itself: then each
+    component is a star around its smallest node and labelling is done."""
+    per = nbr.groupBy("u").agg(F.count(F.lit(1)).alias("deg"), F.min("v").alias("m"))
+    centre_of = per.select(F.col("u").alias("m"), F.col("m").alias("mm"))
+    bad = per.where(F.col("m") < F.col("u")).join(centre_of, "m", "left").where(
+        (F.col("deg") > 1) | (F.col("mm") < F.col("m"))
+    )
+    return bad.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``id``; ``pairs`` has columns ``u`` and ``v``
     (direction ignored). Alternates the large-star and small-star steps of
-    Kiveris et al. (2014) until the edge set stops changing, which takes
-    O(log^2 n) rounds; at that point each component is a star around its
-    smallest node. Returns (id, component).
+    Kiveris et al. (2014), which takes O(log^2 n) rounds, until each
+    component is a star around its smallest node. Each round's edges are
+    checkpointed. Returns (id, component).
     """
     nbr = _undirected(pairs).checkpoint()
-    for _ in range(max_rounds):
-        after = _undirected(_small_star(_undirected(_large_star(nbr)))).checkpoint()
-        changed = after.exceptAll(nbr).limit(1).count() + nbr.exceptAll(after).limit(1).count()
-        nbr = after
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    rounds = 0
+    while not _is_star_forest(nbr):
+        if rounds == max_rounds:
+            raise RuntimeError("connected components did not converge")
+        nbr = _undirected(_small_star(_undirected(_large_star(nbr)))).checkpoint()
+        rounds += 1
     centre = nbr.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("component"))
     return (
         nodes.join(centre, nodes["id"] == centre["u"], "left")
@@ -144,32 +154,32 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 500,
-    check_every: int = 5,
+    rel_tol: float = 1e-7,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """PageRank fixed point with dangling mass spread evenly over all nodes.
 
     ``nodes`` has column ``id``; ``edges`` has distinct (src, dst) with
     src != dst. Iterates r(v) = (1-d)/N + d * (sum r(u)/outdeg(u) + D/N)
-    until the largest change of any rank is below ``tol``, checked every
-    ``check_every`` iterations; each iteration's ranks are checkpointed.
-    Returns (id, rank).
+    until no rank changes by more than ``rel_tol`` of its value. Every
+    iteration's ranks are checkpointed (the plan of an iteration refers to
+    the previous ranks twice, so it must not grow), and one small aggregate
+    over them gives both the largest relative change and the dangling mass D
+    for the next step. Returns (id, rank).
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    flagged = (
+    ranks = (
         nodes.join(out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint()
     )
-    ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    for _ in range(max_iter):
         flow = (
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -178,16 +188,16 @@ def pagerank(
         new = ranks.join(flow, "id", "left").select(
             "id",
             "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("_prev"),
         ).checkpoint()
-        if i % check_every == 0:
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-            ranks = new.drop("_prev")
-            if delta is None or delta < tol:
-                break
-        else:
-            ranks = new.drop("_prev")
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = new.drop("_prev")
+        if change is None or change < rel_tol:
+            break
     else:
         raise RuntimeError("pagerank did not converge")
     return ranks.select("id", "rank")

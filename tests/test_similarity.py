@@ -85,7 +85,8 @@ def test_collaborative_recommendations_unread_and_held_out(spark, data_root):
     users = dense_ids(ratings, "reviewer_id", "user")
     items = dense_ids(ratings, "asin", "item")
     data = collaborative.indexed(ratings, users, items)
-    train, test = data.randomSplit([0.8, 0.2], seed=3)
+    held = F.pmod(F.xxhash64("user", "item"), F.lit(5)) == 0
+    train, test = data.where(~held), data.where(held)
     model = collaborative.fit_als(train)
     scored = model.transform(test).where(F.col("prediction").isNotNull())
     mean = train.agg(F.avg("rating")).first()[0]

@@ -308,12 +308,10 @@ def validate_reviews(spark, data_dir, quarantine=None):
     path = quarantine or run_dir(spark, "review_quarantine")
     write_parquet(review_plans.quarantined_reviews(review_plans.flag_review_rules(raw, books_in(spark, data_dir))), path)
     held = spark.read.parquet(path)
-    distinct_rows = review_plans.dedup_reviews(raw).agg(F.count(F.lit(1))).scalar()
-    total = raw.agg(F.count(F.lit(1))).scalar()
     rule_names = review_plans.REVIEW_RULES[:-1]
     counts = held.agg(
         *[F.count_if(F.array_contains("rules", n)).alias(n) for n in rule_names]
-    ).withColumn("repeat", total - distinct_rows)
+    ).withColumn("repeat", review_plans.repeat_count(raw))
     return counts.unpivot([], review_plans.REVIEW_RULES, "rule", "row_count")
 
 

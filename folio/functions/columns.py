@@ -114,3 +114,9 @@ def category_spellings(label: str, entities: bool = True, and_alias: bool = True
         if f not in seen:
             seen.append(f)
     return seen
+
+
+def decode_array_columns(df, *cols: str):
+    """Decode columns holding JSON array text into string arrays, for
+    catalogs whose list fields arrive as text; other text becomes null."""
+    return df.withColumns({c: F.from_json(F.col(c), "array<string>") for c in cols})

@@ -47,3 +47,33 @@ def with_books(stats: DataFrame, books: DataFrame) -> DataFrame:
     strategy from runtime sizes, so a large catalog is never forced into a
     broadcast."""
     return stats.join(books, "asin", "inner")
+
+
+def with_titles(top: DataFrame, books: DataFrame) -> DataFrame:
+    """Attach every listing title to a small, bounded set of asins (such as
+    a top-n), keeping asins without a listing: the catalog is first reduced
+    by a semi-join against the broadcast small side, then outer-joined."""
+    titles = books.select("asin", "title").join(F.broadcast(top.select("asin")), "asin", "left_semi")
+    return top.join(titles, "asin", "left")
+
+
+def with_review_stats(candidates: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Attach per-asin review statistics to candidate listings, keeping
+    candidates without reviews: only reviews of candidate asins are
+    aggregated."""
+    wanted = candidates.select("asin").distinct()
+    return candidates.join(review_stats(reviews.join(wanted, "asin", "left_semi")), "asin", "left")
+
+
+def mean_price(df: DataFrame, *keys: str, price: str = "price") -> DataFrame:
+    """Mean of the present prices per key: the exact decimal sum, cast to
+    double, divided by the number of prices."""
+    return df.groupBy(*keys).agg(
+        F.try_divide(F.sum(price).cast("double"), F.count(price)).alias("avg_price")
+    )
+
+
+def count_by_path(paired: DataFrame, path: str = "category", count: str = "reviewers") -> DataFrame:
+    """Sum a count per rendered category path, already cleaned, so spellings
+    that differ only by '&amp;' fall into one group."""
+    return paired.groupBy(path).agg(F.sum(count).alias("review_count"))

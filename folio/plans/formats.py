@@ -10,10 +10,11 @@ from folio.operators.predicates import in_category
 from folio.operators.stats import review_stats, with_books
 
 
-def format_counts(reviews: DataFrame, books: DataFrame, category: str) -> DataFrame:
+def format_counts(reviews: DataFrame, books: DataFrame, category: str, compat: bool = False) -> DataFrame:
     """Review rows per reading format within a category; rows without a
-    format drop out. An unknown label gives no rows."""
-    kept = books.where(in_category("category", category)).select("asin")
+    format drop out. An unknown label gives no rows. ``compat`` matches the
+    label and its '&amp;' form only (no ' and ' rewrite)."""
+    kept = books.where(in_category("category", category, and_alias=not compat)).select("asin")
     per_book = review_stats(reviews.where(F.col("format").isNotNull()), "format")
     return (
         with_books(per_book, kept)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import columns as C
+from folio.operators.stats import mean_price
 
 
 def author_books_in_price_range(books: DataFrame, author: str, low, high, compat: bool = False) -> DataFrame:
@@ -28,8 +29,11 @@ def author_books_in_price_range(books: DataFrame, author: str, low, high, compat
     kept = books.where(F.col("brand").contains(author) & in_range).select(
         "brand", "title", price.alias("book_price")
     )
+    grouped = kept.withColumnRenamed("brand", "author")
+    result = mean_price(grouped, "author", "title", price="book_price") if not compat else (
+        grouped.groupBy("author", "title").agg(mean.alias("avg_price"))
+    )
     return (
-        kept.groupBy(F.col("brand").alias("author"), "title")
-        .agg(mean.alias("avg_price"))
+        result
         .orderBy(F.desc("avg_price"), F.asc("author"), F.asc_nulls_last("title"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import columns as C
 from folio.operators.predicates import in_all_categories, in_category
-from folio.operators.stats import mean_rating, review_stats, with_books
+from folio.operators.stats import count_by_path, mean_rating, review_stats, with_books, with_titles
 
 
 def most_reviewed_books(reviews: DataFrame, books: DataFrame, n: int, distinct_reviewers: bool = False) -> DataFrame:
@@ -31,11 +31,9 @@ def most_reviewed_books(reviews: DataFrame, books: DataFrame, n: int, distinct_r
     )
     # Sort and limit fuse into one top-n per task plus a merge of n rows each.
     top = per_book.orderBy(F.desc("review_count"), F.asc("asin")).limit(n)
-    # Only titles of the n winners are needed: shrink the catalog with a
-    # semi-join against the n-row side before the outer join keeps all winners.
-    titles = books.select("asin", "title").join(F.broadcast(top.select("asin")), "asin", "left_semi")
+    # Only titles of the n winners are needed (see with_titles).
     return (
-        top.join(titles, "asin", "left")
+        with_titles(top, books)
         .select("asin", "title", "review_count", "avg_rating")
         .orderBy(F.desc("review_count"), F.asc("asin"), F.asc_nulls_last("title"))
     )
@@ -71,14 +69,12 @@ def popular_categories(reviews: DataFrame, books: DataFrame) -> DataFrame:
         "asin", C.path_label("category_path").alias("category")
     )
     paired = with_books(review_stats(reviews), paths)
-    return (
-        paired.groupBy("category")
-        .agg(F.sum("reviewers").alias("review_count"))
-        .orderBy(F.desc("review_count"), F.asc("category"))
-    )
+    return count_by_path(paired).orderBy(F.desc("review_count"), F.asc("category"))
 
 
-def top_authors(reviews: DataFrame, books: DataFrame, category: str, merge_aliases: bool = False) -> DataFrame:
+def top_authors(
+    reviews: DataFrame, books: DataFrame, category: str, merge_aliases: bool = False, compat: bool = False
+) -> DataFrame:
     """Authors of a category by rounded mean rating, then review rows.
 
     The author is the raw brand text (wrapped and plain spellings differ,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.stats import mean_rating, review_stats
+from folio.operators.stats import mean_rating, review_stats, with_review_stats
 from folio.operators.topk import top_k_per_group
 
 EDGES = ("also_buy", "also_view")
@@ -49,12 +49,10 @@ def recommend_by_links(reviews: DataFrame, books: DataFrame, title_text: str, ed
     _check_edge(edge)
     seed = find_seed_book(books, title_text).scalar()
     candidates = books_linking_to(books, seed, edge).select("asin", "title")
-    # Aggregate only the reviews of candidate books; the candidate id list is
-    # small and Spark broadcasts it once its runtime size is known.
-    wanted = candidates.select("asin").distinct()
-    stats = review_stats(reviews.join(wanted, "asin", "left_semi"))
+    # Only the reviews of candidate books are aggregated; the candidate id
+    # list is small and Spark broadcasts it once its runtime size is known.
     return (
-        candidates.join(stats, "asin", "left")
+        with_review_stats(candidates, reviews)
         .groupBy("title")
         .agg(
             F.coalesce(F.sum("reviewers"), F.lit(0)).alias("review_count"),

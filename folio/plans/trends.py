@@ -10,10 +10,16 @@ from folio.operators.predicates import in_category
 from folio.operators.stats import mean_rating, review_stats, with_books
 
 
-def rating_by_year(reviews: DataFrame, books: DataFrame, category: str) -> DataFrame:
+def rating_by_year(reviews: DataFrame, books: DataFrame, category: str, compat: bool = False) -> DataFrame:
     """Mean rating per review year of a category, rounded half up to two
-    places; reviews without a readable date form a null-year group."""
-    kept = books.where(in_category("category", category)).select("asin")
+    places; reviews without a readable date form a null-year group.
+    ``compat`` matches only the label with ' and ' rewritten to ' & ' (no
+    '&amp;' spellings)."""
+    if compat:
+        match = in_category("category", category.replace(" and ", " & "), entities=False, and_alias=False)
+    else:
+        match = in_category("category", category)
+    kept = books.where(match).select("asin")
     paired = with_books(review_stats(reviews, "review_year"), kept)
     return (
         paired.groupBy(F.col("review_year").alias("year"))

@@ -41,9 +41,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_csv_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a result as one CSV folder and return what was written."""
-    write_csv(df, path, single_file=True)
-    return read_csv(spark, path, df.schema)
+    """Compute a result once, write it as one CSV folder and return it.
+
+    The result is checkpointed (into the shared checkpoint folder) first, so
+    the CSV write and the caller both read the stored rows instead of
+    recomputing the plan. The returned rows keep their exact values, which
+    CSV text cannot always carry (an empty string reads back as null).
+    """
+    stored = df.checkpoint()
+    write_csv(stored, path, single_file=True)
+    return stored
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:

@@ -27,6 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
+    if fmt == "pretty":
+        return read_pretty_json(spark, path, schema).drop("_corrupt_record")
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
@@ -37,12 +39,14 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw review records with the declared review schema."""
+    """Raw review records with the declared review schema; ``fmt`` is
+    'parquet', 'json' (JSON Lines) or 'pretty' (indented objects)."""
     return _read(spark, path, REVIEW_SCHEMA, fmt)
 
 
 def read_books(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw catalog listings with the declared book schema."""
+    """Raw catalog listings with the declared book schema; ``fmt`` as for
+    read_reviews."""
     return _read(spark, path, BOOK_SCHEMA, fmt)
 
 
@@ -70,3 +74,37 @@ def review_lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meta_lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_meta_lines(spark, table_path(data_dir, META_LINES))
+
+
+def read_pretty_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read files of indented JSON objects placed back to back, each closing
+    with a line '}' (nested braces indented).
+
+    Records are split at each newline followed by '}', which Hadoop's line
+    reader does while splitting large files across tasks; the brace is put
+    back and each piece parsed with the declared schema. Pieces that do not
+    parse keep the text in ``_corrupt_record``.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from folio.functions.columns import strip_whitespace
+
+    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+    pieces = spark.read.option("lineSep", "\n}").text(path)
+    text = strip_whitespace(F.col("value"))
+    parsed = F.from_json(
+        F.concat(text, F.lit("}")), with_corrupt,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+    )
+    return pieces.where(text != "").select(parsed.alias("r")).select("r.*")
+
+
+def read_reviews_pretty(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews stored as indented objects placed back to back."""
+    return read_pretty_json(spark, path, REVIEW_SCHEMA)
+
+
+def read_books_pretty(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog listings stored as indented objects placed back to back."""
+    return read_pretty_json(spark, path, BOOK_SCHEMA)

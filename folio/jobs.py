@@ -53,7 +53,8 @@ def _books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, name: str, df: DataFrame, output: str | None) -> DataFrame:
-    return write_csv_result(spark, df, output or run_dir(spark, name))
+    run = run_dir(spark, name)
+    return write_csv_result(spark, df, output or f"{run}/csv", f"{run}/rows")
 
 
 def most_reviewed_books(spark, data_dir, n=DEFAULT_TOP_N, output=None):

@@ -2,7 +2,10 @@
 
 A job never invents a machine-local folder: everything it writes on its own
 goes below the shared folder that the cluster names in
-``spark.checkpoint.dir`` unless the caller passes an explicit location.
+``spark.checkpoint.dir`` (or, for written tables when that is unset, the
+session's table warehouse ``spark.sql.warehouse.dir``) unless the caller
+passes an explicit location. ``checkpoint()`` itself always uses
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -28,6 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write tables of their own: the shared checkpoint folder,
+    else the session's table warehouse."""
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
-    return f"{shared_dir(spark)}/folio/{job}/{uuid.uuid4().hex}"
+    return f"{output_root(spark)}/folio/{job}/{uuid.uuid4().hex}"

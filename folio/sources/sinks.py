@@ -40,15 +40,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_csv_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_csv_result(spark: SparkSession, df: DataFrame, path: str, rows_path: str) -> DataFrame:
     """Compute a result once, write it as one CSV folder and return it.
 
-    The result is checkpointed (into the shared checkpoint folder) first, so
-    the CSV write and the caller both read the stored rows instead of
-    recomputing the plan. The returned rows keep their exact values, which
-    CSV text cannot always carry (an empty string reads back as null).
+    The result is first written as a Parquet table at ``rows_path`` (which
+    cuts its lineage); the CSV is written from that table, and the returned
+    DataFrame reads it too, so the plan runs once. The returned rows keep
+    their exact values and types, which CSV text cannot always carry (an
+    empty string reads back as null).
     """
-    stored = df.checkpoint()
+    # One file keeps the sorted order on reading back; a report is an
+    # aggregate and its CSV is written by one task anyway.
+    df.coalesce(1).write.mode("overwrite").parquet(rows_path)
+    stored = spark.read.parquet(rows_path)
     write_csv(stored, path, single_file=True)
     return stored
 

@@ -511,3 +511,8 @@ def normalize_reviews(spark, data_dir):
 def normalize_books(spark, data_dir):
     """Typed catalog rows with clean author, decoded path and numeric price."""
     return _books(spark, data_dir)
+
+
+def author_review_trend(spark, data_dir):
+    """Reviews and mean rating per clean author and review year."""
+    return trends.author_review_trend(_reviews(spark, data_dir), _books(spark, data_dir))

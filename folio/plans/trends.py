@@ -65,3 +65,22 @@ def price_by_year(
         .where(F.col("avg_price").isNotNull())
         .orderBy("year")
     )
+
+
+def author_review_trend(reviews: DataFrame, books: DataFrame) -> DataFrame:
+    """Reviews and mean rating per clean author and review year, to follow
+    how an author's reception changes. A review counts once per author
+    however often its book is listed; reviews without a readable date and
+    listings without an author (null or empty) are left out."""
+    authors = (
+        books.where(F.col("author").isNotNull() & (F.col("author") != ""))
+        .select("asin", "author")
+        .distinct()
+    )
+    dated = reviews.where(F.col("review_year").isNotNull())
+    paired = with_books(review_stats(dated, "review_year"), authors)
+    return (
+        paired.groupBy("author", F.col("review_year").alias("year"))
+        .agg(F.sum("rows").alias("review_count"), mean_rating().alias("avg_rating"))
+        .orderBy("author", "year")
+    )

@@ -78,6 +78,11 @@ def review_date(c: str | Column) -> Column:
     return F.when(text.rlike(REVIEW_DATE_PATTERN), F.try_to_date(text, "M d, yyyy"))
 
 
+def review_year(c: str | Column) -> Column:
+    """Year of a review date text 'MM d, yyyy'; other text gives null."""
+    return F.year(review_date(c))
+
+
 def review_format(style: str | Column) -> Column:
     """Reading format from the style map: the 'Format:' value, trimmed;
     empty text and the literal 'null' mean no format."""
@@ -101,6 +106,9 @@ def truncate_number_text(c: str | Column) -> Column:
     return F.substring(_col(c).cast("string"), 1, 4).try_cast("double")
 
 
+truncate_price = truncate_number_text
+
+
 def category_spellings(label: str, entities: bool = True, and_alias: bool = True) -> list[str]:
     """Spellings under which a category label may be stored: the label, its
     ' & ' form for ' and ', and the '&amp;' forms of both."""

@@ -30,7 +30,7 @@ def normalize_reviews(raw: DataFrame, keep_text: bool = False) -> DataFrame:
         F.col("reviewerID").alias("reviewer_id"),
         F.col("overall").alias("rating"),
         date.alias("review_date"),
-        F.year(date).alias("review_year"),
+        C.review_year("reviewTime").alias("review_year"),
         C.review_format("style").alias("format"),
         F.col("verified"),
         F.col("unixReviewTime").alias("unix_review_time"),

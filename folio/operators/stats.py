@@ -15,14 +15,27 @@ from pyspark.sql import functions as F
 STAT_COLUMNS = ["rows", "reviewers", "rating_sum", "rated"]
 
 
-def review_stats(reviews: DataFrame, *keys: str) -> DataFrame:
-    """Per asin (and keys): rows, rows with a reviewer id, rating sum and
-    number of ratings, from normalised reviews."""
-    return reviews.groupBy("asin", *keys).agg(
+def _stat_columns():
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count("reviewer_id").alias("reviewers"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rated"),
+    ]
+
+
+def review_stats(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Per asin (and keys): rows, rows with a reviewer id, rating sum and
+    number of ratings, from normalised reviews."""
+    return reviews.groupBy("asin", *keys).agg(*_stat_columns())
+
+
+def rating_stats(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Rating statistics per any keys (asin, title, brand, year...): the
+    rollable rows, reviewers, rating_sum and rated, plus avg_rating (null
+    when nothing was rated)."""
+    return reviews.groupBy(*keys).agg(*_stat_columns()).withColumn(
+        "avg_rating", F.try_divide(F.col("rating_sum"), F.col("rated"))
     )
 
 

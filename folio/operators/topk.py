@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """First k rows in the given order. Spark plans sort-and-limit as one
+    top-k per task followed by a merge of k rows from each."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    return df.orderBy(*order).limit(k)
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],

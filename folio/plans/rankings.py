@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import columns as C
 from folio.operators.predicates import in_all_categories, in_category
+from folio.operators.topk import top_k
 from folio.operators.stats import count_by_path, mean_rating, review_stats, with_books, with_titles
 
 
@@ -30,7 +31,7 @@ def most_reviewed_books(reviews: DataFrame, books: DataFrame, n: int, distinct_r
         C.round_half_up(F.avg("rating")).alias("avg_rating"),
     )
     # Sort and limit fuse into one top-n per task plus a merge of n rows each.
-    top = per_book.orderBy(F.desc("review_count"), F.asc("asin")).limit(n)
+    top = top_k(per_book, [F.desc("review_count"), F.asc("asin")], n)
     # Only titles of the n winners are needed (see with_titles).
     return (
         with_titles(top, books)

@@ -63,3 +63,18 @@ def test_decode_array_columns(spark):
     df = spark.createDataFrame([('["a", "b"]', "[]", None), ("not json", '["x"]', "[1]")], "c string, d string, e string")
     got = [tuple(r) for r in C.decode_array_columns(df, "c", "d", "e").collect()]
     assert got == [(["a", "b"], [], None), (None, ["x"], ["1"])]
+
+
+def test_rating_stats_and_top_k(spark):
+    from folio.operators.stats import rating_stats
+    from folio.operators.topk import top_k
+
+    df = spark.createDataFrame(
+        [("a", "u1", 5.0), ("a", None, 3.0), ("a", "u2", None), ("b", "u1", None)],
+        "asin string, reviewer_id string, rating double",
+    )
+    got = {r.asin: (r.rows, r.reviewers, r.rating_sum, r.rated, r.avg_rating) for r in rating_stats(df, "asin").collect()}
+    assert got == {"a": (3, 2, 8.0, 2, 4.0), "b": (1, 1, None, 0, None)}
+    assert [r.asin for r in top_k(df.select("asin").distinct(), [F.desc("asin")], 1).collect()] == ["b"]
+    assert _one(spark, "05 2, 2015", "string", C.review_year) == 2015
+    assert _one(spark, 22.2934, "double", C.truncate_price) == 22.2

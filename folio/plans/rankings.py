@@ -80,12 +80,16 @@ def top_authors(
 
     The author is the raw brand text (wrapped and plain spellings differ,
     the empty text is an author); ``merge_aliases`` groups on the cleaned
-    name instead. Listings without a brand are left out.
+    name instead. Listings without a brand are left out. ``compat`` rewrites
+    ' and ' to ' & ' in the label instead of also trying it as written, and
+    accepts the '&amp;' spelling of the result.
     """
     key = F.col("author") if merge_aliases else F.col("brand")
-    kept = books.where(in_category("category", category) & F.col("brand").isNotNull()).select(
-        "asin", key.alias("author_key")
-    )
+    if compat:
+        match = in_category("category", category.replace(" and ", " & "), entities=True, and_alias=False)
+    else:
+        match = in_category("category", category)
+    kept = books.where(match & F.col("brand").isNotNull()).select("asin", key.alias("author_key"))
     paired = with_books(review_stats(reviews), kept)
     return (
         paired.groupBy(F.col("author_key").alias("author"))

@@ -7,6 +7,7 @@ ids, left-padded with zeros.
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators.normalize import normalize_books, normalize_reviews
 from folio.plans import formats, pricing, rankings, recommend, trends
@@ -153,3 +154,17 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     # CSV has one spelling for an empty field, so the empty title reads back as null
     want = [(t if t != "" else None, n, a) for t, n, a in data]
     assert sorted(map(tuple, back), key=lambda r: r[1]) == want
+
+
+def test_lenient_author_matching_rewrites_the_label(spark, frames):
+    reviews, books = frames
+    spaced = books.withColumn("category", F.transform("category", lambda c: F.replace(c, F.lit(" & "), F.lit(" and "))))
+    # labels written with ' and ' in the data are only found by the default
+    # matching; the lenient one still finds the escaped '&amp;' spelling
+    assert len(rows(rankings.top_authors(reviews, spaced, "Arts and Photography"))) == 3
+    assert rows(rankings.top_authors(reviews, spaced, "Arts and Photography", compat=True)) == [
+        ("Visit Amazon's Ana Ruiz Page", 2.0, 1)
+    ]
+    assert rows(rankings.top_authors(reviews, books, "Arts and Photography", compat=True)) == rows(
+        rankings.top_authors(reviews, books, ARTS)
+    )

@@ -15,10 +15,6 @@ REVIEW_COLUMNS = [
     "asin", "reviewer_id", "rating", "review_date", "review_year", "format",
     "verified", "unix_review_time",
 ]
-BOOK_COLUMNS = [
-    "asin", "title", "brand", "author", "category", "category_path", "price_raw",
-    "price", "also_buy", "also_view",
-]
 
 
 def normalize_reviews(raw: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -63,8 +63,3 @@ def shingle_rows(docs: DataFrame, key: str, text: str, k: int = 5) -> DataFrame:
     grams = NGram(n=k, inputCol="_chars", outputCol="_grams").transform(chars)
     whole = F.when(F.size("_grams") > 0, F.col("_grams")).otherwise(F.array(F.array_join("_chars", " ")))
     return grams.select(key, F.explode(F.array_distinct(F.transform(whole, lambda g: F.xxhash64(g)))).alias("h"))
-
-
-def jaccard(a: Column, b: Column) -> Column:
-    inter = F.size(F.array_intersect(a, b))
-    return inter / (F.size(a) + F.size(b) - inter)

@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STAT_COLUMNS = ["rows", "reviewers", "rating_sum", "rated"]
-
-
 def _stat_columns():
     return [
         F.count(F.lit(1)).alias("rows"),
@@ -44,16 +41,6 @@ def mean_rating(sum_col: str = "rating_sum", n_col: str = "rated") -> Column:
     return F.try_divide(F.sum(sum_col), F.sum(n_col))
 
 
-def rollup(stats: DataFrame, *keys: str) -> DataFrame:
-    """Roll per-asin statistics up to coarser keys."""
-    return stats.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("reviewers").alias("reviewers"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.sum("rated").alias("rated"),
-    )
-
-
 def with_books(stats: DataFrame, books: DataFrame) -> DataFrame:
     """Inner equi-join on asin. A book listed k times pairs with its reviews
     k times, and reviews of unlisted books drop out. Spark picks the join

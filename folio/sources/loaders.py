@@ -13,11 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from folio.operators.normalize import REVIEW_COLUMNS, normalize_reviews
-from folio.schemas import BOOK_FIELDS, TYPED_REVIEW_COLUMNS
+from folio.schemas import TYPED_REVIEW_COLUMNS
 from folio.sources import json_lines as J
 from folio.sources.sinks import write_parquet
 
-BOOK_TABLE_COLUMNS = ["source_file", "line_no", "crawl_ts", *[f.name for f in BOOK_FIELDS]]
 CATALOG_COLUMNS = ["asin", "title", "brand", "category", "price", "also_buy", "also_view", "crawl_ts"]
 
 

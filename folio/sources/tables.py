@@ -98,13 +98,3 @@ def read_pretty_json(spark: SparkSession, path: str, schema) -> DataFrame:
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
     return pieces.where(text != "").select(parsed.alias("r")).select("r.*")
-
-
-def read_reviews_pretty(spark: SparkSession, path: str) -> DataFrame:
-    """Reviews stored as indented objects placed back to back."""
-    return read_pretty_json(spark, path, REVIEW_SCHEMA)
-
-
-def read_books_pretty(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog listings stored as indented objects placed back to back."""
-    return read_pretty_json(spark, path, BOOK_SCHEMA)

@@ -2,9 +2,9 @@
 
 Every job takes ``(spark, data_dir)`` plus keyword parameters with the
 defaults below and returns a DataFrame. Jobs whose purpose is a report
-write it as one CSV folder with a header (overwriting) and return what they
-wrote; pass ``output`` to choose the folder, else a fresh folder below the
-cluster's shared folder is used.
+write it as one CSV folder with a header (overwriting), keep its rows as a
+Parquet table, and return those rows; pass ``output`` to choose the CSV
+folder, else a fresh folder below the cluster's shared folder is used.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from folio.sources.tables import (
 from folio.streaming import reviews as streaming
 
 # Default parameters of the jobs.
-BENCH_LABELS = ("Children's Books",)
+# Labels of the best-titles report; "Children's Books" is its usual shelf.
+DEFAULT_LABELS = ("Children's Books",)
 DEFAULT_CATEGORY = "Literature & Fiction"
 DEFAULT_TOP_N = 50
 DEFAULT_AUTHOR_TEXT = "or"
@@ -70,13 +71,13 @@ def most_reviewed_books_distinct_reviewers(spark, data_dir, n=DEFAULT_TOP_N):
     )
 
 
-def best_books_in_categories(spark, data_dir, categories=BENCH_LABELS, output=None):
+def best_books_in_categories(spark, data_dir, categories=DEFAULT_LABELS, output=None):
     """Best titles carrying all labels, as a CSV report."""
     df = rankings.best_books_in_categories(_reviews(spark, data_dir), _books(spark, data_dir), categories)
     return _report(spark, "best_books_in_categories", df, output)
 
 
-def best_books_in_categories_compat(spark, data_dir, categories=BENCH_LABELS):
+def best_books_in_categories_compat(spark, data_dir, categories=DEFAULT_LABELS):
     """Best titles with literal label matching only."""
     return rankings.best_books_in_categories(
         _reviews(spark, data_dir), _books(spark, data_dir), categories, compat=True

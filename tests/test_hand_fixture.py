@@ -168,3 +168,20 @@ def test_lenient_author_matching_rewrites_the_label(spark, frames):
     assert rows(rankings.top_authors(reviews, books, "Arts and Photography", compat=True)) == rows(
         rankings.top_authors(reviews, books, ARTS)
     )
+
+
+@pytest.mark.parametrize("table", ["book_reviews", "book_meta"])
+def test_json_lines_round_trip(spark, data_root, scratch, table):
+    from folio.sources.tables import read_books, read_reviews, table_path
+
+    data_dir = f"{data_root}/odd"
+    reader = read_reviews if table == "book_reviews" else read_books
+    original = reader(spark, table_path(data_dir, table))
+    original.write.mode("overwrite").json(f"{scratch}/{table}")
+    back = reader(spark, f"{scratch}/{table}", fmt="json")
+    if table == "book_reviews":
+        def key(df):
+            return df.withColumn("style", F.array_sort(F.map_entries("style")))
+        original, back = key(original), key(back)
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0

@@ -517,3 +517,8 @@ def normalize_books(spark, data_dir):
 def author_review_trend(spark, data_dir):
     """Reviews and mean rating per clean author and review year."""
     return trends.author_review_trend(_reviews(spark, data_dir), _books(spark, data_dir))
+
+
+def shelf_rating_by_year(spark, data_dir):
+    """Mean rating and reviews per top-level shelf and review year."""
+    return trends.shelf_rating_by_year(_reviews(spark, data_dir), books_in(spark, data_dir))

@@ -84,3 +84,18 @@ def author_review_trend(reviews: DataFrame, books: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("review_count"), mean_rating().alias("avg_rating"))
         .orderBy("author", "year")
     )
+
+
+def shelf_rating_by_year(reviews: DataFrame, books: DataFrame) -> DataFrame:
+    """Mean rating (rounded half up to two places) and reviews per top-level
+    shelf and review year: the yearly rating series of every shelf in one
+    pass. A review counts once per shelf however many of its book's
+    listings name the shelf; reviews without a readable date are left out."""
+    shelves = books.select("asin", C.shelf("category").alias("shelf")).where(F.col("shelf").isNotNull()).distinct()
+    dated = reviews.where(F.col("review_year").isNotNull())
+    paired = with_books(review_stats(dated, "review_year"), shelves)
+    return (
+        paired.groupBy("shelf", F.col("review_year").alias("year"))
+        .agg(F.sum("rows").alias("review_count"), C.round_half_up(mean_rating()).alias("avg_rating"))
+        .orderBy("shelf", "year")
+    )

@@ -118,3 +118,12 @@ def test_repartitioning_changes_nothing(frames):
         a = sorted(map(repr, build(reviews, books).collect()))
         b = sorted(map(repr, build(reviews.repartition(13, "reviewer_id"), books.repartition(5)).collect()))
         assert a == b, name
+
+
+def test_scans_read_only_the_columns_they_use(frames):
+    text = _plan_text(CORE["best_books_in_categories"](*frames))
+    assert "ReadSchema: struct<asin:string,reviewerID:string,overall:double>" in text
+    assert "ReadSchema: struct<asin:string,title:string,category:array<string>>" in text
+    # the catalog filter runs below the join, on the scanned listings
+    join_at = text.index("Join")
+    assert text.index("arrays_overlap", join_at) > join_at

@@ -9,7 +9,7 @@ costs one iteration rather than the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 EDGE_KINDS = ("also_buy", "also_view")
@@ -163,9 +163,9 @@ def pagerank(
     src != dst. Iterates r(v) = (1-d)/N + d * (sum r(u)/outdeg(u) + D/N)
     until no rank changes by more than ``rel_tol`` of its value. Every
     iteration's ranks are checkpointed (the plan of an iteration refers to
-    the previous ranks twice, so it must not grow), and one small aggregate
-    over them gives both the largest relative change and the dangling mass D
-    for the next step. Returns (id, rank).
+    the previous ranks twice, so it must not grow), and the largest relative
+    change and the dangling mass D for the next step are observed while
+    that checkpoint is written. Returns (id, rank).
     """
     n = nodes.count()
     if n == 0:
@@ -185,16 +185,21 @@ def pagerank(
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
-        new = ranks.join(flow, "id", "left").select(
+        step = ranks.join(flow, "id", "left").select(
             "id",
             "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("_prev"),
+        )
+        # The largest relative change and the next dangling mass are observed
+        # while the checkpoint is written, so each iteration is one job.
+        seen = Observation()
+        new = step.observe(
+            seen,
+            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).checkpoint()
-        change, dangling = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
+        change, dangling = seen.get["change"], seen.get["dangling"]
         ranks = new.drop("_prev")
         if change is None or change < rel_tol:
             break

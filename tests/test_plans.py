@@ -127,3 +127,16 @@ def test_scans_read_only_the_columns_they_use(frames):
     # the catalog filter runs below the join, on the scanned listings
     join_at = text.index("Join")
     assert text.index("arrays_overlap", join_at) > join_at
+
+
+def test_escaping_ampersands_does_not_change_category_matches(spark, data_root):
+    from folio.plans.catalog import books_in_category
+
+    books = books_in(spark, f"{data_root}/odd")
+    escaped = books.withColumn(
+        "category", F.transform("category", lambda c: F.replace(F.replace(c, F.lit("&amp;"), F.lit("&")), F.lit("&"), F.lit("&amp;")))
+    )
+    for label in ("Literature & Fiction", "Children's Books", "Arts and Photography"):
+        plain = sorted(map(repr, books_in_category(books, label).select("asin", "title").collect()))
+        other = sorted(map(repr, books_in_category(escaped, label).select("asin", "title").collect()))
+        assert plain == other, label

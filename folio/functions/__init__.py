@@ -1,0 +1 @@
+"""Scalar column expressions: prices, dates, formats, authors, category paths."""

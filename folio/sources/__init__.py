@@ -1,0 +1 @@
+"""Readers, JSON line loaders, sinks and the incremental review loader."""

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Full form of a review date: month and day of one or two digits, four-digit year.
-REVIEW_DATE_PATTERN = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}$"
+REVIEW_DATE_PATTERN = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}\z"
 # A price once '$' and ',' are gone: digits with at most two decimals.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # Storefront wrapper around an author name in the brand field.
-AUTHOR_WRAPPER_PATTERN = r"(?s)^Visit Amazon's (.*) Page$"
+AUTHOR_WRAPPER_PATTERN = r"(?s)^Visit Amazon's (.*) Page\z"
 OTHER_FORMATS_LABEL = "All other formats"
 PRICE_TYPE = "decimal(12,2)"
 

@@ -32,14 +32,17 @@ def catalog_ids(books: DataFrame) -> DataFrame:
 
 def product_link_edges(books: DataFrame) -> DataFrame:
     """Distinct (edge, src, dst) rows over both lists, with whether dst is
-    the asin of some listing."""
+    the asin of some listing.
+
+    Edges with and without a listing come from a semi- and an anti-join
+    against the plain catalog, joins in which Spark can split a hot target."""
     edges = list_edges(books, "also_buy").withColumn("edge", F.lit("also_buy")).unionByName(
         list_edges(books, "also_view").withColumn("edge", F.lit("also_view"))
     )
-    listed = catalog_ids(books).select(F.col("asin").alias("dst"), F.lit(True).alias("_listed"))
-    return edges.join(listed, "dst", "left").select(
-        "edge", "src", "dst", F.coalesce("_listed", F.lit(False)).alias("in_catalog")
-    )
+    catalog = books.select(F.col("asin").alias("dst"))
+    columns = ["edge", "src", "dst"]
+    listed = edges.join(catalog, "dst", "left_semi").select(*columns, F.lit(True).alias("in_catalog"))
+    return listed.unionByName(edges.join(catalog, "dst", "left_anti").select(*columns, F.lit(False).alias("in_catalog")))
 
 
 def link_in_degree(edges: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-7,
+    rel_tol: float = 1e-6,
     max_iter: int = 1000,
 ) -> DataFrame:
     """PageRank fixed point with dangling mass spread evenly over all nodes.

@@ -59,10 +59,9 @@ def with_titles(top: DataFrame, books: DataFrame) -> DataFrame:
 
 def with_review_stats(candidates: DataFrame, reviews: DataFrame) -> DataFrame:
     """Attach per-asin review statistics to candidate listings, keeping
-    candidates without reviews: only reviews of candidate asins are
-    aggregated."""
-    wanted = candidates.select("asin").distinct()
-    return candidates.join(review_stats(reviews.join(wanted, "asin", "left_semi")), "asin", "left")
+    candidates without reviews. Reviews are reduced to a row per book before
+    the join."""
+    return candidates.join(review_stats(reviews), "asin", "left")
 
 
 def mean_price(df: DataFrame, *keys: str, price: str = "price") -> DataFrame:

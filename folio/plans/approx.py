@@ -62,11 +62,15 @@ def approx_top_reviewed_books(reviews: DataFrame, share: float = 0.005) -> DataF
 
 def review_sample_by_rating(reviews: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Stratified Bernoulli sample: each row with a rating of 1 to 5 stars is
-    kept with probability ``fraction``. Reproducible for the same seed and
-    the same input files."""
+    kept with probability ``fraction``.
+
+    ``reviews`` are read from Parquet files. The seed, a row's file and its
+    place in the file decide, so the same seed and files give the same rows
+    however the files are split into tasks."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    strata = {float(s): fraction for s in range(1, 6)}
-    return reviews.select("asin", "reviewerID", "overall", "reviewTime", "unixReviewTime").sampleBy(
-        "overall", strata, seed
-    )
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    steps = 1 << 30
+    return reviews.where(
+        F.col("overall").isin(1.0, 2.0, 3.0, 4.0, 5.0) & (F.pmod(place, F.lit(steps)) < F.lit(int(fraction * steps)))
+    ).select("asin", "reviewerID", "overall", "reviewTime", "unixReviewTime")

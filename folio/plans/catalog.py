@@ -73,7 +73,8 @@ def duplicate_catalog_listings(books: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listing_count"),
         F.count_distinct("price").alias("distinct_prices"),
     ).where(F.col("listing_count") > 1)
-    versions = books.distinct().groupBy("asin").agg(F.count(F.lit(1)).alias("distinct_versions"))
+    repeated = books.join(per_asin.select("asin"), "asin", "left_semi")
+    versions = repeated.distinct().groupBy("asin").agg(F.count(F.lit(1)).alias("distinct_versions"))
     return per_asin.join(versions, "asin", "inner").select(
         "asin", "listing_count", "distinct_versions", "distinct_prices"
     )
@@ -92,7 +93,7 @@ def link_rows(books: DataFrame) -> DataFrame:
 
 def dangling_links(books: DataFrame) -> DataFrame:
     """Distinct links whose target is not the asin of any listing."""
-    catalog = books.select(F.col("asin").alias("dst")).distinct()
+    catalog = books.select(F.col("asin").alias("dst"))
     return (
         link_rows(books).distinct()
         .join(catalog, "dst", "left_anti")

@@ -110,7 +110,7 @@ def all_book_recommendations(reviews: DataFrame, books: DataFrame, k: int = 5) -
     (the bestseller is named by many lists) is ranked by many tasks through
     the salted two-level top-k, never in one.
     """
-    catalog = books.select("asin").distinct()
+    catalog = books.select("asin")
     edges = (
         books.select(F.col("asin").alias("rec_asin"), F.explode("also_buy").alias("seed_asin"))
         .where(F.col("seed_asin").isNotNull())

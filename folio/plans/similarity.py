@@ -21,8 +21,10 @@ def co_reviewed_pairs(reviews: DataFrame, m: int = 3, tile_size: int = 2000) ->
     if m < 1:
         raise ValueError("m must be at least 1")
     members = reviews.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", "asin").distinct()
-    counts = SIM.tiled_pair_counts(members, "reviewer_id", "asin", tile_size).where(F.col("common") >= m)
     sizes = members.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    # A book with fewer reviewers is in no such pair.
+    able = members.join(sizes.where(F.col("n") >= m), "asin", "left_semi")
+    counts = SIM.tiled_pair_counts(able, "reviewer_id", "asin", tile_size).where(F.col("common") >= m)
     return (
         counts.join(sizes.select(F.col("asin").alias("a"), F.col("n").alias("na")), "a")
         .join(sizes.select(F.col("asin").alias("b"), F.col("n").alias("nb")), "b")

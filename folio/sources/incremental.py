@@ -2,22 +2,19 @@
 
 State lives in tables below one root folder:
 
-- ``plans/run=N``     the arrival cutoff of run N (written first),
 - ``staged/run=N``    the raw lines run N takes on,
+- ``ready/run=N``     written once run N's lines are all staged,
 - ``reviews/run=N``   typed reviews of run N,
 - ``quarantine/run=N`` invalid lines of run N,
 - ``ledger/run=N``    the source files run N loaded lines from,
 - ``commits``         one row per finished run.
 
-A run reads only lines that arrived after the previous run's cutoff and up
-to its own, and stages those whose (source_file, line_no) no committed run
-has loaded (checked against the keys of the arriving files only); a
-redelivered file's
-lines are therefore skipped, and a file whose delivery straddles a cutoff
-is completed by the next run. If a run stops before its commit row is
-written, the next start redoes that run from its staged lines, overwriting
-its partial output, so no line is lost or loaded twice. Readers only see
-committed runs.
+A run stages the lines whose (source_file, line_no) no finished run has
+loaded. Keys alone decide, never arrival times, so a file that turns up late
+with an old time is loaded, and a file delivered again is skipped. If a run
+stops while staging, its lines are staged afresh; if it stops later, the next
+start redoes it from its staged lines, overwriting its partial output. No
+line is lost or loaded twice. Readers only see finished runs.
 """
 
 from __future__ import annotations
@@ -34,9 +31,7 @@ from folio.sources.sinks import write_parquet
 _COMMITS_SCHEMA = T.StructType([
     T.StructField("run", T.LongType()),
     T.StructField("lines", T.LongType()),
-    T.StructField("cutoff", T.TimestampType()),
 ])
-_PLAN_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampType())])
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -57,18 +52,12 @@ def committed_runs(spark: SparkSession, root: str) -> list[int]:
     return sorted(r.run for r in commits.select("run").distinct().collect())
 
 
-def _last_cutoff(spark: SparkSession, root: str):
-    commits = _read_or_none(spark, f"{root}/commits", _COMMITS_SCHEMA)
-    if commits is None:
-        return None
-    return commits.agg(F.max("cutoff")).first()[0]
-
-
 def _staged_runs(spark: SparkSession, root: str) -> list[int]:
-    staged = _read_or_none(spark, f"{root}/staged")
-    if staged is None:
+    """Runs whose lines are all staged."""
+    ready = _read_or_none(spark, f"{root}/ready")
+    if ready is None:
         return []
-    return sorted(r.run for r in staged.select("run").distinct().collect())
+    return sorted(r.run for r in ready.select("run").distinct().collect())
 
 
 def _committed(spark: SparkSession, root: str, name: str, runs: list[int]) -> DataFrame | None:
@@ -83,19 +72,14 @@ def loaded_reviews(spark: SparkSession, root: str) -> DataFrame:
     runs = committed_runs(spark, root)
     df = _committed(spark, root, "reviews", runs)
     if df is None:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in TYPED_REVIEW_COLUMNS]))
+        return J.typed_reviews(J.parse_review_lines(spark.createDataFrame([], REVIEW_LINE_SCHEMA)))
     return df
 
 
-def _stage(spark: SparkSession, lines: DataFrame, root: str, run: int, committed: list[int], after, upto) -> None:
+def _stage(spark: SparkSession, lines: DataFrame, root: str, run: int, committed: list[int], upto) -> None:
     window = lines.select(*REVIEW_LINE_SCHEMA.fieldNames())
-    if after is not None:
-        window = window.where(F.col("arrival_ts") > F.lit(after))
     if upto is not None:
         window = window.where(F.col("arrival_ts") <= F.lit(upto))
-    cutoff = upto if upto is not None else window.agg(F.max("arrival_ts")).first()[0]
-    cutoff = cutoff if cutoff is not None else after
-    spark.createDataFrame([(cutoff,)], _PLAN_SCHEMA).write.mode("overwrite").parquet(f"{root}/plans/run={run}")
     fresh = J.distinct_lines(window)
     keys = []
     for name in ("reviews", "quarantine"):
@@ -104,13 +88,9 @@ def _stage(spark: SparkSession, lines: DataFrame, root: str, run: int, committed
             keys.append(done.select("source_file", "line_no"))
     if keys:
         seen = keys[0] if len(keys) == 1 else keys[0].unionByName(keys[1])
-        # Only keys of files arriving now can repeat; narrowing the loaded
-        # keys to those files keeps each run's anti-join proportional to
-        # what arrives, not to everything loaded so far.
-        arriving = fresh.select("source_file").distinct()
-        seen = seen.join(arriving, "source_file", "left_semi")
         fresh = fresh.join(seen, ["source_file", "line_no"], "left_anti")
     write_parquet(fresh, f"{root}/staged/run={run}")
+    write_parquet(spark.range(1), f"{root}/ready/run={run}")
 
 
 def _process(spark: SparkSession, root: str, run: int) -> None:
@@ -120,8 +100,7 @@ def _process(spark: SparkSession, root: str, run: int) -> None:
     write_parquet(J.quarantine_lines(parsed), f"{root}/quarantine/run={run}")
     write_parquet(staged.select("source_file").distinct(), f"{root}/ledger/run={run}")
     n = spark.read.parquet(f"{root}/staged/run={run}").count()
-    cutoff = spark.read.schema(_PLAN_SCHEMA).parquet(f"{root}/plans/run={run}").first()[0]
-    spark.createDataFrame([(run, n, cutoff)], _COMMITS_SCHEMA).write.mode("append").parquet(f"{root}/commits")
+    spark.createDataFrame([(run, n)], _COMMITS_SCHEMA).write.mode("append").parquet(f"{root}/commits")
 
 
 def load_new_review_files(
@@ -145,7 +124,7 @@ def load_new_review_files(
         _process(spark, root, run)
         committed.append(run)
     run = max(staged + committed + [0]) + 1
-    _stage(spark, lines, root, run, sorted(committed), _last_cutoff(spark, root), arrived_by)
+    _stage(spark, lines, root, run, sorted(committed), arrived_by)
     if stop_after_staging:
         return loaded_reviews(spark, root).select(*TYPED_REVIEW_COLUMNS)
     _process(spark, root, run)

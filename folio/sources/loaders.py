@@ -101,36 +101,48 @@ def latest_records(feed: DataFrame) -> DataFrame:
     return feed.groupBy("asin").agg(F.max_by(record, order).alias("rec")).select("rec.*")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+_VERSIONS = T.StructType([T.StructField("version", T.LongType())])
+
+
+def catalog_version(spark: SparkSession, table: str) -> int:
+    """The last finished version of the catalog table, 0 if there is none."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        finished = spark.read.schema(_VERSIONS).parquet(f"{table}/finished")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return finished.agg(F.max("version")).first()[0] or 0
+
+
+def read_catalog(spark: SparkSession, table: str) -> DataFrame:
+    """The merged catalog as the last finished upsert left it."""
+    return spark.read.parquet(f"{table}/version={catalog_version(spark, table)}").select(*CATALOG_COLUMNS)
 
 
 def upsert_catalog(spark: SparkSession, books: DataFrame, meta_lines: DataFrame, table: str) -> DataFrame:
-    """Merge the crawl feed into the catalog table at ``table``, in place.
+    """Merge the crawl feed into the catalog table at ``table``.
 
-    A missing table is first created from ``books``. Every asin with feed
+    A missing table starts from ``books``. Every asin with feed
     records ends with exactly its latest record; other listings stay as they
-    are (repeats included). The merged rows are checkpointed before the
-    table is overwritten, so the write never reads the files it replaces.
+    are (repeats included). Each run writes a new version and then records it
+    as finished, so a run that stops midway leaves the last version in force.
     Running again with the same feed leaves the table unchanged.
     """
-    if not _exists(spark, table):
-        seed = books.select(*CATALOG_COLUMNS[:-1], F.lit(None).cast(T.TimestampType()).alias("crawl_ts"))
-        write_parquet(seed, table)
-    current = spark.read.parquet(table).select(*CATALOG_COLUMNS)
+    version = catalog_version(spark, table)
+    if version:
+        current = read_catalog(spark, table)
+    else:
+        current = books.select(*CATALOG_COLUMNS[:-1], F.lit(None).cast(T.TimestampType()).alias("crawl_ts"))
     latest = latest_records(crawl_feed(meta_lines))
     merged = (
         current.join(latest.select("asin"), "asin", "left_anti")
         .select(*CATALOG_COLUMNS)
         .unionByName(latest.select(*CATALOG_COLUMNS))
-        .checkpoint()
     )
-    write_parquet(merged, table)
-    return spark.read.parquet(table).select(*CATALOG_COLUMNS)
+    write_parquet(merged, f"{table}/version={version + 1}")
+    write_parquet(spark.createDataFrame([(version + 1,)], _VERSIONS), f"{table}/finished", mode="append")
+    return read_catalog(spark, table)
 
 
 REVIEWS_BY_YEAR_SCHEMA = T.StructType(
@@ -152,7 +164,9 @@ def write_reviews_by_year(spark: SparkSession, raw_reviews: DataFrame, table: st
     their own partition), replacing any earlier table. Returns rows written
     per year, counted from the stored table."""
     normalized = normalize_reviews(raw_reviews).select(*REVIEW_COLUMNS)
-    write_parquet(normalized, table, partition_by=["review_year"])
+    # A year's rows go to a few tasks, not every task's rows to every year.
+    spread = normalized.repartition("review_year", F.pmod(F.xxhash64("asin", "reviewer_id"), F.lit(16)))
+    write_parquet(spread, table, partition_by=["review_year"])
     return read_reviews_by_year(spark, table).groupBy("review_year").agg(F.count(F.lit(1)).alias("row_count"))
 
 

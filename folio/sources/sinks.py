@@ -16,11 +16,11 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with the result as a CSV folder with a header.
 
-    ``single_file`` keeps the sorted rows in one part file; results of the
-    analyses are aggregates, so the one writing task handles little data.
+    Sorted rows go to part files in order. ``single_file`` writes one file,
+    by one task; keep it for small results.
     """
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
@@ -49,11 +49,9 @@ def write_csv_result(spark: SparkSession, df: DataFrame, path: str, rows_path: s
     their exact values and types, which CSV text cannot always carry (an
     empty string reads back as null).
     """
-    # One file keeps the sorted order on reading back; a report is an
-    # aggregate and its CSV is written by one task anyway.
-    df.coalesce(1).write.mode("overwrite").parquet(rows_path)
+    df.write.mode("overwrite").parquet(rows_path)
     stored = spark.read.parquet(rows_path)
-    write_csv(stored, path, single_file=True)
+    write_csv(stored, path)
     return stored
 
 

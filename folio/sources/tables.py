@@ -2,11 +2,13 @@
 
 Data lives as one folder (or file) per table below a data directory:
 ``<data_dir>/book_reviews.parquet`` and ``<data_dir>/book_meta.parquet``.
-JSON Lines exports of the same records are read with the same schemas.
+Where there is no such table, JSON Lines exports of the same records are
+read from ``book_reviews.json`` and ``book_meta.json``.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.schemas import (
@@ -60,12 +62,21 @@ def read_meta_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(META_LINE_SCHEMA).parquet(path)
 
 
+def _parquet_or_json(spark: SparkSession, data_dir: str, name: str, read) -> DataFrame:
+    try:
+        return read(spark, table_path(data_dir, name))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read(spark, f"{data_dir.rstrip('/')}/{name}.json", fmt="json")
+
+
 def reviews_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_reviews(spark, table_path(data_dir, REVIEWS))
+    return _parquet_or_json(spark, data_dir, REVIEWS, read_reviews)
 
 
 def books_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_books(spark, table_path(data_dir, BOOKS))
+    return _parquet_or_json(spark, data_dir, BOOKS, read_books)
 
 
 def review_lines_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,17 @@ def test_stratified_sample_is_reproducible_and_sized(spark, data_root, scale):
         k = sum(1 for r in first if r.overall == rating)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     assert all(r.overall in per for r in first)
+
+
+def test_sample_does_not_depend_on_splits(spark, sf001):
+    from folio.plans import approx
+    from folio.sources.tables import reviews_in
+
+    kept = []
+    for size in ("128m", "16k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            kept.append(sorted(map(repr, approx.review_sample_by_rating(reviews_in(spark, sf001), 0.2).collect())))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert kept[0] == kept[1] and kept[0]

@@ -78,3 +78,13 @@ def test_rating_stats_and_top_k(spark):
     assert [r.asin for r in top_k(df.select("asin").distinct(), [F.desc("asin")], 1).collect()] == ["b"]
     assert _one(spark, "05 2, 2015", "string", C.review_year) == 2015
     assert _one(spark, 22.2934, "double", C.truncate_price) == 22.2
+
+
+def test_a_line_break_at_the_end_counts(spark):
+    from pyspark.sql import functions as F
+
+    from folio.functions import columns as C
+
+    row = spark.createDataFrame([("$12.99\n", "Visit Amazon's Ana Lorvel Page\n")], "p string, a string")
+    found = row.select(C.parse_price("p").alias("p"), C.clean_author("a").alias("a"), F.col("a").alias("raw")).first()
+    assert found.p is None and found.a == found.raw

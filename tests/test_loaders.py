@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folio import jobs
+from folio.sources import loaders
 from folio.operators.normalize import normalize_reviews
 from folio.sources import incremental
 from folio.sources.loaders import read_reviews_by_year
@@ -215,7 +216,7 @@ def test_upsert_catalog_keeps_latest_and_is_idempotent(spark, data_root, scale,
     latest = {}
     for asin, recs in feed.items():
         latest[asin] = max(recs, key=lambda r: (ts[(r[1], r[2])], r[1], r[2]))
-    table_rows = spark.read.parquet(table).collect()
+    table_rows = loaders.read_catalog(spark, table).collect()
     by_asin = {}
     for r in table_rows:
         by_asin.setdefault(r.asin, []).append(r)
@@ -255,3 +256,19 @@ def test_incremental_runs_with_stop_equal_full_load(spark, data_root, scale, scr
     assert len(got) == len(set(got)) == len(full)
     assert set(got) == full
     assert incremental.loaded_files(spark, root).count() == lines.select("source_file").distinct().count()
+
+
+def test_a_stopped_upsert_keeps_earlier_merges(spark, sf001, scratch):
+    table = f"{scratch}/catalog"
+    merged = sorted(map(repr, jobs.upsert_catalog(spark, sf001, table=table).collect()))
+    # What a second run leaves that stopped while it wrote.
+    spark.range(3).write.parquet(f"{table}/version=2/_temporary/0")
+    assert sorted(map(repr, loaders.read_catalog(spark, table).collect())) == merged
+    assert sorted(map(repr, jobs.upsert_catalog(spark, sf001, table=table).collect())) == merged
+
+
+def test_a_job_reads_json_lines(spark, sf001, scratch):
+    for name in ("book_reviews", "book_meta"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.json(f"{scratch}/{name}.json")
+    want, got = (sorted(map(repr, jobs.top_authors(spark, d).collect())) for d in (sf001, scratch))
+    assert got == want and got

@@ -49,24 +49,35 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: float = 0.
     about as frequent in toxic texts as in all (within ``least_pull`` standard
     deviations). Missing a toxic text costs ``toxic_cost`` times a false alarm.
     """
-    words, features, first = _sentences(texts)
-    pairs = np.unique(words.doc.astype(np.int64)[:, None] * FEATURES + features)
-    held = np.bincount(pairs % FEATURES, minlength=FEATURES)
-    held_toxic = np.bincount(pairs % FEATURES, toxic[pairs // FEATURES], FEATURES)
+    batch = pa.record_batch({"text": texts, "toxic": toxic})
+    held, held_toxic = np.zeros(FEATURES), np.zeros(FEATURES)
+    for block in blocks(iter([batch])):
+        words, features, _ = _sentences(block.column("text"))
+        pairs = np.unique(words.doc.astype(np.int64)[:, None] * FEATURES + features)
+        held += np.bincount(pairs % FEATURES, minlength=FEATURES)
+        held_toxic += np.bincount(pairs % FEATURES, block.column("toxic").to_numpy()[pairs // FEATURES], FEATURES)
     share = toxic.mean()
     apart = np.abs(held_toxic - share * held) >= least_pull * np.sqrt(held * share * (1 - share))
     common = (held >= least_docs) & apart
-    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(features))))
-    sentence = np.broadcast_to(sentence[:, None], features.shape)
-    doc = words.doc[first]
-    used = common[features]
-    features, sentence = features[used], sentence[used]
-    slots, features = np.unique(features, return_inverse=True)
+
+    # The text of each sentence, and the common features with the sentence of each.
+    docs, sentences, kept = [], [], []
+    n_docs = n_sentences = 0
+    for block in blocks(iter([batch])):
+        words, features, first = _sentences(block.column("text"))
+        sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(features))))
+        used = common[features]
+        sentences.append(np.broadcast_to(sentence[:, None], features.shape)[used] + n_sentences)
+        kept.append(features[used])
+        docs.append(words.doc[first] + n_docs)
+        n_docs, n_sentences = n_docs + len(block), n_sentences + len(first)
+    doc, sentence = np.concatenate(docs), np.concatenate(sentences)
+    slots, features = np.unique(np.concatenate(kept), return_inverse=True)
     weights, bias = np.zeros(len(slots)), -6.0
     square, square_bias = np.full(len(slots), 1e-8), 1e-8
     y = toxic.astype(float)
     for _ in range(steps):
-        z = np.clip(np.bincount(sentence, weights[features], len(first)) + bias, -30, 30)
+        z = np.clip(np.bincount(sentence, weights[features], n_sentences) + bias, -30, 30)
         p = 1 / (1 + np.exp(-z))
         clean = np.exp(np.bincount(doc, np.log1p(-p), len(y)))
         pull = np.where(y == 1, -toxic_cost * clean / np.maximum(1 - clean, 1e-9), 1.0)

@@ -24,10 +24,11 @@ class WordEncoder:
     """Token ids of texts, for a tokenizer that drops white space and keeps letters and marks apart.
 
     Each stretch between white space is encoded once and then looked up, and
-    so is the word within it. After ``most`` entries the memory starts afresh.
+    so is the word within it. Beyond ``most`` words, or a third as many
+    stretches, the memory starts afresh.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str, most: int = 1_200_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,7 +45,10 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters together; each ends with a token that ends a word."""
+        """Encode words of letters: plain ones by the model alone, others together, as each ends with a token that ends a word."""
+        model = self.tokenizer.model
+        self.words.update((w, np.array([t.id for t in model.tokenize(w)], "<u4").tobytes()) for w in words if w.isascii())
+        words = [w for w in words if not w.isascii()]
         for at in range(0, len(words), 10_000):
             some = words[at : at + 10_000]
             ids = np.frombuffer(self._encode([" ".join(some)])[0], "<u4")
@@ -57,8 +61,9 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        if len(self.known) + len(self.words) > self.most:
+        if len(self.known) > self.most // 3:
             self.known.clear()
+        if len(self.words) > self.most:
             self.words.clear()
         plain = [None if _CONTROLS.search(t) else t.split() for t in texts]
         fresh = set().union(*(p for p in plain if p)) - self.known.keys()
@@ -251,7 +256,7 @@ def pack(
             start = start.withColumn("seeds", F.array().cast(f"array<{packing}>"))
         else:
             start = start.join(bests, "group")
-        each = start.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1)))).repartition("group", "island")
+        each = start.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1)))).repartition(min(groups * islands, 10_000), "group", "island")
         bests = each.mapInArrow(epoch(number), f"group long, found {packing}").groupBy("group").agg(F.collect_list("found").alias("seeds")).checkpoint()
     # Fewest sequences first; then any.
     best = F.array_min(F.transform("seeds", lambda s: F.struct(F.array_max(s).alias("n"), s.alias("bins"))))["bins"]

@@ -2,9 +2,9 @@
 
 Edges are rows (src, dst); neighbourhoods are never collected into arrays,
 so a node named by millions of lists is just many rows that Spark spreads
-across tasks. Iterative algorithms cut their lineage with ``checkpoint()``,
-which writes to the cluster's shared checkpoint folder, so a lost executor
-costs one iteration rather than the whole history.
+across tasks. Iterative algorithms cut their lineage by writing to the
+cluster's shared checkpoint folder, so a lost executor costs one iteration
+rather than the whole history.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from folio.session import written
+
 EDGE_KINDS = ("also_buy", "also_view")
 
 
@@ -92,20 +94,16 @@ def two_hop(books: DataFrame, seed: str, edge: str = "also_buy") -> DataFrame:
     )
 
 
-def _undirected(pairs: DataFrame) -> DataFrame:
-    """Both directions of each pair, without self loops or repeats."""
-    return (
-        pairs.select(F.col("u"), F.col("v"))
-        .unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-    )
+def _edges(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Both directions of the pairs of columns in each row, without self loops or repeats."""
+    both = [F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for x, y in pairs for a, b in ((x, y), (y, x))]
+    return rows.select(F.explode(F.array(*both)).alias("e")).select("e.u", "e.v").where(F.col("u") != F.col("v")).distinct()
 
 
 def _large_star(nbr: DataFrame) -> DataFrame:
     """Link every higher neighbour of u to the smallest node around u."""
     low = nbr.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return nbr.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _edges(nbr.where(F.col("v") > F.col("u")).join(low, "u"), ("v", "m"))
 
 
 def _small_star(nbr: DataFrame) -> DataFrame:
@@ -113,9 +111,7 @@ def _small_star(nbr: DataFrame) -> DataFrame:
     higher neighbours are rebuilt by those neighbours' own step."""
     lower = nbr.where(F.col("v") < F.col("u"))
     low = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lower.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = low.select(F.col("u"), F.col("m").alias("v"))
-    return moved.unionByName(centre)
+    return _edges(lower.join(low, "u"), ("v", "m"), ("u", "m"))
 
 
 def _is_star_forest(nbr: DataFrame) -> bool:
@@ -137,14 +133,14 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 2
     (direction ignored). Alternates the large-star and small-star steps of
     Kiveris et al. (2014), which takes O(log^2 n) rounds, until each
     component is a star around its smallest node. Each round's edges are
-    checkpointed. Returns (id, component).
+    written to the shared folder. Returns (id, component).
     """
-    nbr = _undirected(pairs).checkpoint()
+    nbr = written(_edges(pairs, ("u", "v")), "graph")
     rounds = 0
     while not _is_star_forest(nbr):
         if rounds == max_rounds:
             raise RuntimeError("connected components did not converge")
-        nbr = _undirected(_small_star(_undirected(_large_star(nbr)))).checkpoint()
+        nbr = written(_small_star(_large_star(nbr)), "graph")
         rounds += 1
     centre = nbr.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("component"))
     return (

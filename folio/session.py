@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,3 +43,15 @@ def output_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{output_root(spark)}/folio/{job}/{uuid.uuid4().hex}"
+
+
+def written(table: DataFrame, job: str) -> DataFrame:
+    """The table, written below the shared folder and read back.
+
+    Cuts the lineage as ``checkpoint()`` does. The reader also knows the
+    table's true size, so later joins of a small table need no shuffle, and it
+    packs small files into few tasks.
+    """
+    path = run_dir(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

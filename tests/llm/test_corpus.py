@@ -222,3 +222,21 @@ def test_kneser_ney_sums_to_one():
     grams, counts = np.unique(rng.integers(0, 64**4, 500) & 0o7070707, return_counts=True)
     _, logs = quality.kneser_ney(grams, counts)
     assert (np.bincount(np.unique(grams >> 6, return_inverse=True)[1], np.exp(logs)) <= 1 + 1e-9).all()
+
+
+def test_pairs_do_not_depend_on_batches():
+    rng = np.random.default_rng(1)
+    key, node, n = np.sort(rng.integers(0, 30, 300)), rng.integers(0, 200, 300), rng.integers(10, 20, 300)
+    part = node // 3
+    same = np.zeros(300, np.int64)
+    rows = pa.record_batch({"key": key, "node": node, "part": part, "n": n, **{b: same for b in near_copies.BRIEF}})
+    expected = set()
+    for k in range(30):
+        at = np.flatnonzero(key == k)
+        for before, i in zip(at, at[1:]):
+            for j in (at[0], before):
+                if part[i] != part[j] and 4 * min(n[i], n[j]) >= 3 * max(n[i], n[j]):
+                    expected.add((min(node[i], node[j]), max(node[i], node[j])))
+    for size in (1, 7, 300):
+        found = near_copies._pairs(rows.slice(i, size) for i in range(0, 300, size))
+        assert {pair for b in found for pair in zip(b["u"].to_pylist(), b["v"].to_pylist())} == expected

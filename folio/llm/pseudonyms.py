@@ -17,10 +17,11 @@ PATTERNS = {
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
-    "card": r"(?<!\d)(?<!\d[.-])\d(?:[ -]?\d){12,18}+(?!\d)",
 }
+#: A whole row of digit groups, up to where other personal data begins. Cards are looked for within it.
+PATTERNS["card"] = rf"(?<!\d)(?<!\d\.)\d(?:\d|[ -](?!{'|'.join(PATTERNS[k] for k in ('email', 'ip', 'date', 'ssn'))})\d){{12,}}+"
 #: Every match of the patterns holds one of these; texts without them are left at once.
-HINT = r"@|= ?\"|\d[\d.()-]{2}"
+HINT = r"@|= ?\"|\d[\d.()-]{2}|\d(?:[ -]?\d){12}"
 _DATES_FROM, _DATES_SIDE = "1900-01-01", 270  # 270 * 270 days, up to August 2099
 
 
@@ -110,7 +111,7 @@ def _date(match: Column, key: str) -> Column:
 
 
 def _pseudonym(match: Column, key: str) -> Column:
-    """Struct of kind and pseudonym; nulls if the match fails its kind's check."""
+    """Struct of kind and pseudonym of a match other than a card; nulls if it fails its kind's check."""
     digits = _digits(match)
     hidden = lambda text: F.translate(text, "0123456789abcdef", "ghijklmnopqrstuv")
     email = F.concat(F.substring(hidden(_digest(key, F.lit("email"), F.lower(match))), 1, 12), F.regexp_extract(match, "@.*", 0))
@@ -124,7 +125,53 @@ def _pseudonym(match: Column, key: str) -> Column:
         .when(F.length(F.regexp_replace(match, r"[^.]", "")) == 3, said("ip", _ip(match, key)))
         .when(match.rlike(r"^\d{4}-\d\d-\d\d$"), said("date", _date(match, key)))
         .when(match.rlike(r"^\d{3}-\d\d-\d{4}$"), said("ssn", _into_format(match, last(6))))
-        .when(is_card(digits), said("card", _into_format(match, _card(digits, key))))
+    )
+
+
+def _cards(marks: Column) -> Column:
+    """Where card numbers stand in a row of digit groups, as structs (from, size) in order.
+
+    ``marks`` are the groups and the separators between them, in turn. A card
+    is a run of whole groups with 13 to 19 digits. Where two would overlap, one
+    of the usual length (15 digits after 34 and 37, else 16) goes first, then
+    the earlier one, then the longer one.
+    """
+    run = lambda start, size: F.array_join(F.slice(marks, start + 1, size), "")
+
+    def cards_from(start: Column) -> Column:
+        sizes = F.sequence(F.lit(1), F.least(F.lit(37), F.size(marks) - start), F.lit(2))
+        runs = F.transform(sizes, lambda size: F.struct(size.alias("size"), _digits(run(start, size)).alias("digits")))
+        found = F.filter(runs, lambda r: F.length(r["digits"]).between(13, 19) & is_card(r["digits"]))
+        usual = lambda d: F.length(d) == F.when(d.rlike("^3[47]"), 15).otherwise(16)
+        return F.transform(found, lambda r: F.struct((~usual(r["digits"])).alias("odd"), start.alias("from"), (-r["size"]).alias("less")))
+
+    starts = F.sequence(F.lit(0), F.size(marks) - 1, F.lit(2))
+    ranked = F.array_sort(F.flatten(F.transform(starts, cards_from)))
+    each = F.transform(ranked, lambda c: F.struct(c["from"].alias("from"), (-c["less"]).alias("size")))
+    apart = lambda a, b: (a["from"] + a["size"] <= b["from"]) | (b["from"] + b["size"] <= a["from"])
+    add = lambda taken, c: F.when(F.forall(taken, lambda t: apart(t, c)), F.concat(taken, F.array(c))).otherwise(taken)
+    return F.array_sort(F.aggregate(each, F.array().cast("array<struct<from:int,size:int>>"), add))
+
+
+def _parts(match: Column, key: str) -> Column:
+    """A match as structs (old, new) of text and pseudonym, the latter null for text that stays."""
+    part = lambda old, new: F.struct(old.alias("old"), new.cast("struct<kind:string,value:string>").alias("new"))
+
+    def split(marks: Column, cards: Column) -> Column:
+        text = lambda start, end: F.array_join(F.slice(marks, start + 1, end - start), "")
+        end = lambda c: F.coalesce(c["from"] + c["size"], F.lit(0))
+
+        def card(c: Column, i: Column) -> Column:
+            new = lambda old: F.struct(F.lit("card").alias("kind"), _into_format(old, _card(_digits(old), key)).alias("value"))
+            gap = text(end(F.get(cards, i - 1)), c["from"])
+            return F.array(part(gap, F.lit(None)), _with(text(c["from"], end(c)), lambda old: part(old, new(old))))
+
+        rest = text(end(F.get(cards, F.size(cards) - 1)), F.size(marks))
+        return F.concat(F.flatten(F.transform(cards, card)), F.array(part(rest, F.lit(None))))
+
+    marks = F.regexp_extract_all(match, F.lit(r"\d+|[ -]"), F.lit(0))
+    return F.when(match.rlike(r"^\d(?:[ -]?\d){12,}+$"), _with(marks, lambda m: _with(_cards(m), lambda c: split(m, c)))).otherwise(
+        F.array(part(match, _pseudonym(match, key)))
     )
 
 
@@ -136,7 +183,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     (replaced if the input has such a column). Null stays null; a text
     without personal data stays as it is, ``found`` being empty.
 
-    Card numbers (checked by first digits and check digit), calendar dates,
+    Card numbers (13 to 19 digits in whole groups, checked by first digits and
+    check digit, also next to other numbers), calendar dates,
     addresses of hosts, and phone and social security numbers are permuted
     within their format by a Feistel network, so a value gets the same
     pseudonym in every document, whatever its spacing, and different values
@@ -148,10 +196,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     pattern = "|".join(PATTERNS.values())
     text = F.col(text_col)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    rows = docs.drop("found").withColumn("_found", F.when(text.rlike(HINT) & text.rlike(pattern), F.transform(matches, lambda m: F.struct(m.alias("old"), _pseudonym(m, key).alias("new")))))
-    new = F.transform("_found", lambda f: F.coalesce(f["new"]["value"], f["old"]))
+    rows = docs.drop("found").withColumn("_found", F.when(text.rlike(HINT) & text.rlike(pattern), F.transform(matches, lambda m: _parts(m, key))))
+    new = F.transform("_found", lambda parts: F.array_join(F.transform(parts, lambda f: F.coalesce(f["new"]["value"], f["old"])), ""))
     joined = F.array_join(F.zip_with(F.split(text, pattern), F.concat(new, F.array(F.lit(""))), lambda gap, part: F.concat(gap, part)), "")
-    values = F.transform(F.filter("_found", lambda f: f["new"]["value"].isNotNull()), lambda f: f["new"])
+    values = F.transform(F.filter(F.flatten("_found"), lambda f: f["new"]["value"].isNotNull()), lambda f: f["new"])
     return rows.select(
         *[F.when(F.col("_found").isNull(), text).otherwise(joined).alias(c) if c == text_col else F.col(f"`{c}`") for c in rows.columns if c != "_found"],
         F.coalesce(values, F.array().cast("array<struct<kind:string,value:string>>")).alias("found"),

@@ -120,6 +120,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text is None and got[4].text == "" and got[5].text == "nothing 12 here" and not got[5].found
 
 
+def test_cards_next_to_other_numbers(spark):
+    # Card numbers as issuers publish them for trials; the other personal data is made up.
+    cards = ["4111 1111 1111 1111", "4111111111111111", "5500000000000004", "41 11 11 11 11 11 11 11", "3782 822463 10005"]
+    forms = ["{} 12/27", "{} 123", "17 {}", "12.50-{}", "{} 5500000000000004", "{}-4111111111111111 7", "{} 10.20.30.40", "{} 123-45-6789", "{} 2001-02-28", "{} 12@example.com", "{}"]
+    texts = [form.format(card) for form in forms for card in cards]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(made, "key").collect()}
+    new = {card: got[len(texts) - len(cards) + i].text for i, card in enumerate(cards)}
+    assert all(len(new[c]) == len(c) and new[c] != c for c in cards)
+    for i, text in enumerate(texts):
+        form, card = forms[i // len(cards)], cards[i % len(cards)]
+        assert new[card] in got[i].text, text
+        others = [x for x in ("5500000000000004", "4111111111111111", "10.20.30.40", "123-45-6789", "2001-02-28", "12@") if x in form]
+        assert not any(x in got[i].text for x in others), text
+        assert len(got[i].found) == 1 + len(others)
+    assert got[0].text == new[cards[0]] + " 12/27"
+
+
 def test_digits_are_permuted(spark):
     got = [r[0] for r in spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, F.lit("0")), "key", "x")).collect()]
     assert sorted(got) == [f"{i:03}" for i in range(1000)]

@@ -184,6 +184,39 @@ def test_near_copies(docs, rows, none):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def _links_and_parts(texts):
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    part = list(range(len(sets)))
+
+    def root(i):
+        while part[i] != i:
+            i = part[i]
+        return i
+
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if root(a) != root(b) and 100 * len(x & sets[b]) >= 75 * len(x | sets[b]):
+                low, high = sorted((root(a), root(b)))
+                part[high] = low
+    return [root(i) for i in range(len(sets))]
+
+
+def test_near_copies_without_an_original(spark):
+    """Copies that differ from each other, and texts of stock sentences: few pairs of a key are linked."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(f"new{k}" if i == at else w for i, w in enumerate(base)) for k, at in enumerate(rng.choices(range(0, 60, 2), k=150))]
+    stock = [[f"s{n}x{i}" for i in range(20)] for n in range(60)]
+    for _ in range(1000):
+        a, b, c = rng.sample(stock, 3)
+        texts.append(" ".join(a + b + c))
+        if rng.random() < 0.3:
+            texts.append(" ".join(c + a + b))
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(made).collect()}
+    assert [got[i] for i in range(len(texts))] == _links_and_parts(texts)
+
+
 def test_packing(docs, rows, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
@@ -259,3 +292,15 @@ def test_pairs_do_not_depend_on_batches():
     for size in (1, 7, 300):
         found = near_copies._pairs(rows.slice(i, size) for i in range(0, 300, size))
         assert {pair for b in found for pair in zip(b["u"].to_pylist(), b["v"].to_pylist())} == expected
+
+
+def test_all_pairs_of_a_key_across_parts():
+    rng = np.random.default_rng(2)
+    key, part = rng.integers(0, 9, 200), rng.integers(0, 5, 200)
+    order = np.lexsort((part, key))
+    key, part, node, same = key[order], part[order], np.arange(200), np.zeros(200, np.int64)
+    rows = pa.record_batch({"key": key, "a": same, "b": same, "part": part, "node": node, "tile": same, "n": same + 9, **{b: same for b in near_copies.BRIEF}})
+    expected = {(i, j) for j in range(200) for i in range(j) if key[i] == key[j] and part[i] != part[j]}
+    for size in (1, 7, 200):
+        found = near_copies._across((rows.slice(i, size) for i in range(0, 200, size)), step=50)
+        assert {pair for b in found for pair in zip(b["u"].to_pylist(), b["v"].to_pylist())} == expected

@@ -109,7 +109,7 @@ class Stretches:
 
     def __init__(self, tokens: TokenPair, stretches: list[str]) -> None:
         b = tokens.pieces(stretches)
-        a = [ids if other else [] for ids, other in zip(tokens.a.encode_ordinary_batch(stretches, num_threads=1), b)]
+        a = [ids if other else [] for ids, other in zip(map(tokens.a.encode_ordinary, stretches), b)]
         n = len(stretches)
         of, ids, ends = [], [], []
         for found, size in ((a, tokens.a_size), (b, tokens.b_size)):
@@ -238,7 +238,7 @@ def link_index(
         paths = (byte_tokenizer, piece_tokenizer)
         tokens = _tokenizers.get(paths) or _tokenizers.setdefault(paths, TokenPair(*paths))
         first = TaskContext.get().partitionId() << 32
-        for i, part in enumerate(blocks(batches, most=1 << 24, rows=2**16)):
+        for i, part in enumerate(blocks(batches, most=1 << 22, rows=2**16)):
             ids = part.column("id")
             for found in _index_block(tokens, part.column("text").to_pylist(), first + i, schema, keep_groups):
                 own = ids if found.column("a").null_count else pa.nulls(len(found), ids.type)

@@ -156,22 +156,29 @@ class Lookup:
         return self.values[at]
 
 
-def text_blocks(docs: DataFrame, train: Column, order: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the texts in blocks, with the different grams and words of each block.
-
-    Rows with ``key`` name a gram, or a word's hash where ``word`` is true, and
-    count it in the block's training texts (``n``); the others are documents.
-    """
+def text_blocks(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Write the documents in blocks of up to 32 MB of text, each as one compressed batch, with the number of its training texts."""
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(f"`{text_col}`").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for i, part in enumerate(blocks(batches, most=1 << 24, rows=1 << 16)):
-            size, block = len(part), first + i
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(np.full(size, block)), pa.nulls(size, pa.bool_()), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())], names=names
-            )
-            learn = part.column("train").to_numpy(zero_copy_only=False)
+        for i, part in enumerate(blocks(batches, most=1 << 25, rows=1 << 16)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(part)
+            learned = int(part.column("train").to_numpy(zero_copy_only=False).sum())
+            yield pa.RecordBatch.from_pydict({"block": [first + i], "learned": [learned], "texts": [sink.getvalue().to_pybytes()]})
+
+    return written(rows.mapInArrow(cut, "block long, learned long, texts binary"), "byte_model")
+
+
+def _ask(order: int):
+    """Name the different grams and words (``word``) of each block, with how often its training texts hold them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in ((r["block"], r["texts"]) for b in batches for r in b.to_pylist()):
+            part = pa.ipc.open_stream(texts).read_all()
+            learn = part.column("train").to_numpy()
             found: tuple[list, list] = ([], [])
             for chunk in chunks(part.column("text").to_pylist(), order):
                 words = chunk.words()
@@ -179,14 +186,37 @@ def text_blocks(docs: DataFrame, train: Column, order: int, id_col: str = "doc_i
                 found[1].append(_seen(words.hash, learn[chunk.doc][words.doc]))
             for word, some in enumerate(found):
                 keys, n = _count(*map(np.concatenate, zip(*some)))
-                none = [pa.nulls(len(keys), part.schema.field(c).type) for c in ("id", "train", "text")]
-                yield pa.RecordBatch.from_arrays(
-                    [*none, pa.array(np.full(len(keys), block)), pa.array(np.full(len(keys), bool(word))), pa.array(keys.view(np.int64)), pa.array(n)], names=names
+                yield pa.RecordBatch.from_pydict(
+                    {"word": np.full(len(keys), bool(word)), "key": keys.view(np.int64), "n": n, "block": np.full(len(keys), block)}
                 )
 
-    names = ["id", "train", "text", "block", "word", "key", "n"]
-    id_type = rows.schema["id"].dataType.simpleString()
-    return written(rows.mapInArrow(cut, f"id {id_type}, train boolean, text string, block long, word boolean, key long, n long"), "byte_model")
+    return ask
+
+
+def _answer(keys: np.ndarray, values: np.ndarray, asked_by: pa.ListArray, word: bool) -> dict:
+    """Pack keys and values for each block that asked, the keys as compressed steps."""
+    block = asked_by.flatten().to_numpy()
+    which = np.repeat(np.arange(len(keys)), asked_by.value_lengths().to_numpy())
+    order = np.lexsort((keys[which], block))
+    block, which = block[order], which[order]
+    starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else np.zeros(0, np.int64)
+    parts = [which[i:j] for i, j in zip(starts, np.append(starts[1:], len(block)))]
+    return {
+        "asked_by": pa.array(block[starts], pa.int64()), "word": pa.array([word] * len(parts), pa.bool_()), "size": pa.array(map(len, parts), pa.int64()),
+        "keys": pa.array([pa.compress(np.diff(keys[x], prepend=_U(0)), "zstd", asbytes=True) for x in parts], pa.binary()),
+        "values": pa.array([pa.compress(np.ascontiguousarray(values[x]), "zstd", asbytes=True) for x in parts], pa.binary()),
+    }
+
+
+def _unpack(told: pa.Table, word: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and values that were packed for a block."""
+    kind = np.dtype(np.int64 if word else np.float32)
+    keys, values = [np.zeros(0, _U)], [np.zeros(0, kind)]
+    for r in told.select(["word", "size", "keys", "values"]).to_pylist():
+        if r["word"] == word:
+            keys.append(np.cumsum(np.frombuffer(pa.decompress(r["keys"], 8 * r["size"], "zstd"), _U), dtype=_U))
+            values.append(np.frombuffer(pa.decompress(r["values"], kind.itemsize * r["size"], "zstd"), kind))
+    return np.concatenate(keys), np.concatenate(values)
 
 
 def score_texts(docs: DataFrame, train: Column, order: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,15 +230,18 @@ def score_texts(docs: DataFrame, train: Column, order: int = 5, id_col: str = "d
     lower case. A null text is empty; without training texts all bytes are
     equally likely. Rows that repeat an id stay apart; other columns are
     ignored.
+
+    Each key carries the list of blocks that ask for it: at most one number for
+    every 32 MB of text.
     """
     if not 2 <= order <= 7:
         raise ValueError("order must be from 2 to 7")
-    table = text_blocks(docs, train, order, id_col, text_col)
-    texts, keys = table.where(F.col("key").isNull()), table.where(F.col("key").isNotNull())
-    counts = written(keys.groupBy("word", "key").agg(F.sum("n").alias("n")), "byte_model")
+    texts = text_blocks(docs, train, id_col, text_col)
+    asked = texts.select("block", "texts").mapInArrow(_ask(order), "word boolean, key long, n long, block long")
+    counts = written(asked.groupBy("word", "key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("asked_by")), "byte_model")
     words, grams = counts.where("word"), counts.where(~F.col("word"))
     n, kinds = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    ends = texts.where("train").count()
+    ends = texts.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
     n, kinds = n + ends, kinds + (ends > 0)
     pairs = np.zeros((256, 256), np.int64)
     triples = grams.where("n > 0").select(F.col("key").bitwiseAND(0xFFFFFF).alias("triple")).distinct()
@@ -216,26 +249,46 @@ def score_texts(docs: DataFrame, train: Column, order: int = 5, id_col: str = "d
         pairs[r.pair >> 8, r.pair & 255] = r.n
 
     def solve(rows: pa.Table) -> pa.Table:
-        key, seen = rows.column("key").to_numpy(), rows.column("n").to_numpy()
-        return pa.table({"word": np.zeros(len(key), bool), "key": key, "value": context_scores(key.view(_U), seen, order, pairs), "known": seen > 0})
+        rows = rows.combine_chunks()
+        key = rows.column("key").to_numpy().view(_U)
+        values = context_scores(key, rows.column("n").to_numpy(), order, pairs).astype(np.float32)
+        return pa.table(_answer(key, values, rows.column("asked_by").combine_chunks(), False))
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch.column("asked_by").flatten())
+            if size >= 1 << 20:
+                yield told(held)
+                held, size = [], 0
+        if held:
+            yield told(held)
+
+    def told(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        return pa.RecordBatch.from_pydict(
+            _answer(rows.column("key").to_numpy().view(_U), rows.column("n").to_numpy(), rows.column("asked_by").combine_chunks(), True)
+        )
 
     # A group holds different grams only, however often texts repeat them.
-    near = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    model = grams.select("key", "n", near.alias("near")).groupBy("near").applyInArrow(solve, "word boolean, key long, value double, known boolean")
-    values = model.unionByName(words.select("word", "key", F.log10(F.col("n") + 0.1).alias("value"), (F.col("n") > 0).alias("known")))
-    answers = keys.select("block", "word", "key").join(values, ["word", "key"]).select(F.col("block").alias("asked_by"), "word", "key", "value", "known")
-
-    def score(rows: pa.Table, told: pa.Table) -> pa.Table:
-        word = told.column("word").to_numpy()
-        key, value, known = told.column("key").to_numpy().view(_U), told.column("value").to_numpy(), told.column("known").to_numpy()
-        of_gram, of_word, is_known = Lookup(key[~word], value[~word]), Lookup(key[word], value[word]), Lookup(key[word], known[word])
+    near = F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("near")
+    answer = "asked_by long, word boolean, size long, keys binary, values binary"
+    answers = (
+        grams.select("key", "n", "asked_by", near).groupBy("near").applyInArrow(solve, answer)
+        .unionByName(words.select("key", "n", "asked_by").mapInArrow(tell, answer))
+    )
+
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        rows = pa.ipc.open_stream(block.column("texts")[0].as_py()).read_all()
+        of_gram, of_word = Lookup(*_unpack(told, False)), Lookup(*_unpack(told, True))
         sums = np.zeros((4, len(rows)))
         for chunk in chunks(rows.column("text").to_pylist(), order):
             sums[0] += np.bincount(np.repeat(chunk.doc, chunk.size), of_gram(chunk.grams), len(rows))
             found = chunk.words()
             if len(found.hash):
-                doc = chunk.doc[found.doc]
-                for i, add in enumerate((of_word(found.hash), is_known(found.hash), np.ones(len(doc)))):
+                doc, count = chunk.doc[found.doc], of_word(found.hash)
+                for i, add in enumerate((np.log10(count + 0.1), count > 0, np.ones(len(doc)))):
                     sums[i + 1] += np.bincount(doc, add, len(rows))
         tokens = sums[3] + 1
         base = sums[1] + np.log10(ends + 0.1) - tokens * np.log10(n + 0.1 * (kinds + 1))
@@ -246,9 +299,9 @@ def score_texts(docs: DataFrame, train: Column, order: int = 5, id_col: str = "d
             }
         )
 
-    id_type = texts.schema["id"].dataType.simpleString()
+    id_type = docs.select(F.col(f"`{id_col}`")).schema[0].dataType.simpleString()
     return (
-        texts.select("block", "id", "train", "text")
+        texts.select("block", "texts")
         .groupBy("block")
         .cogroup(answers.groupBy("asked_by"))
         .applyInArrow(score, f"id {id_type}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -54,7 +54,7 @@ class Chunk:
         return Words(self.texts, SPACE, lower=False)
 
 
-def chunks(texts: list[str | None], order: int, most: int = 1 << 22) -> Iterator[Chunk]:
+def chunks(texts: list[str | None], order: int, most: int = 1 << 20) -> Iterator[Chunk]:
     """The texts with A-Z in lower case, about ``most`` bytes at a time; longer ones are cut between words."""
     held, size = [], 0
     for doc, text in enumerate(texts):
@@ -81,10 +81,21 @@ def _count(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(n[order], starts) if len(keys) else n
 
 
-def _seen(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys, and how many of each are in training texts."""
-    both, n = _count(*np.unique(keys[train], return_counts=True)), np.unique(keys[~train])
-    return _count(np.concatenate((both[0], n)), np.concatenate((both[1], np.zeros(len(n), np.int64))))
+class Tally:
+    """Different keys, and how many of each are in training texts; merged whenever many have come together."""
+
+    def __init__(self, most: int = 1 << 20) -> None:
+        self.parts, self.size, self.most = [(np.zeros(0, _U), np.zeros(0, np.int64))], 0, most
+
+    def add(self, keys: np.ndarray, train: np.ndarray) -> None:
+        other = np.unique(keys[~train])
+        self.parts += [np.unique(keys[train], return_counts=True), (other, np.zeros(len(other), np.int64))]
+        self.size += sum(len(k) for k, _ in self.parts[-2:])
+        if self.size > self.most:
+            self.parts, self.size = [self.merged()], 0
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        return _count(*map(np.concatenate, zip(*self.parts)))
 
 
 def context_scores(grams: np.ndarray, n: np.ndarray, order: int, pairs: np.ndarray) -> np.ndarray:
@@ -179,13 +190,13 @@ def _ask(order: int):
         for block, texts in ((r["block"], r["texts"]) for b in batches for r in b.to_pylist()):
             part = pa.ipc.open_stream(texts).read_all()
             learn = part.column("train").to_numpy()
-            found: tuple[list, list] = ([], [])
+            grams, spelled = Tally(), Tally()
             for chunk in chunks(part.column("text").to_pylist(), order):
+                grams.add(chunk.grams, np.repeat(learn[chunk.doc], chunk.size))
                 words = chunk.words()
-                found[0].append(_seen(chunk.grams, np.repeat(learn[chunk.doc], chunk.size)))
-                found[1].append(_seen(words.hash, learn[chunk.doc][words.doc]))
-            for word, some in enumerate(found):
-                keys, n = _count(*map(np.concatenate, zip(*some)))
+                spelled.add(words.hash, learn[chunk.doc][words.doc])
+            for word, tally in enumerate((grams, spelled)):
+                keys, n = tally.merged()
                 yield pa.RecordBatch.from_pydict(
                     {"word": np.full(len(keys), bool(word)), "key": keys.view(np.int64), "n": n, "block": np.full(len(keys), block)}
                 )

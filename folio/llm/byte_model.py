@@ -168,12 +168,12 @@ class Lookup:
 
 
 def text_blocks(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the documents in blocks of up to 32 MB of text, each as one compressed batch, with the number of its training texts."""
+    """Write the documents in blocks of up to 16 MB of text, each as one compressed batch, with the number of its training texts."""
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(f"`{text_col}`").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for i, part in enumerate(blocks(batches, most=1 << 25, rows=1 << 16)):
+        for i, part in enumerate(blocks(batches, most=1 << 24, rows=1 << 16)):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(part)
@@ -197,9 +197,11 @@ def _ask(order: int):
                 spelled.add(words.hash, learn[chunk.doc][words.doc])
             for word, tally in enumerate((grams, spelled)):
                 keys, n = tally.merged()
-                yield pa.RecordBatch.from_pydict(
-                    {"word": np.full(len(keys), bool(word)), "key": keys.view(np.int64), "n": n, "block": np.full(len(keys), block)}
-                )
+                for at in range(0, len(keys), 100_000):
+                    some = keys[at : at + 100_000].view(np.int64)
+                    yield pa.RecordBatch.from_pydict(
+                        {"word": np.full(len(some), bool(word)), "key": some, "n": n[at : at + 100_000], "block": np.full(len(some), block)}
+                    )
 
     return ask
 
@@ -243,7 +245,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 5, id_col: str = "d
     ignored.
 
     Each key carries the list of blocks that ask for it: at most one number for
-    every 32 MB of text.
+    every 16 MB of text.
     """
     if not 2 <= order <= 7:
         raise ValueError("order must be from 2 to 7")

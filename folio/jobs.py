@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import normalize as norm
-from folio.plans import approx, catalog, collaborative, formats, graph, pricing, rankings, recommend, similarity, trends
+from folio.plans import approx, catalog, collaborative, formats, graph, price_history, pricing, rankings, readers, recommend, similarity, trends, wording
 from folio.plans import categories as hierarchy
 from folio.plans import reviews as review_plans
-from folio.session import run_dir
+from folio.session import run_dir, written
 from folio.sources.sinks import write_csv_result, write_parquet
-from folio.sources import incremental, loaders
+from folio.sources import incremental, loaders, scores
 from folio.sources.tables import (
     REVIEW_LINES,
     books_in,
@@ -522,3 +522,48 @@ def author_review_trend(spark, data_dir):
 def shelf_rating_by_year(spark, data_dir):
     """Mean rating and reviews per top-level shelf and review year."""
     return trends.shelf_rating_by_year(_reviews(spark, data_dir), books_in(spark, data_dir))
+
+
+# Deliveries, prices and readers ----------------------------------------------
+
+def refresh_book_scores(spark, data_dir, root=None):
+    """Review scores of every catalog row, brought up to date with the
+    delivered files; ``root`` keeps the state from one run to the next."""
+    return scores.refresh_book_scores(
+        spark, reviews_in(spark, data_dir), review_lines_in(spark, data_dir), books_in(spark, data_dir),
+        meta_lines_in(spark, data_dir), root or run_dir(spark, "refresh_book_scores"),
+    )
+
+
+def catalog_price_history(spark, data_dir):
+    """Periods of unchanged price of every crawled book."""
+    return price_history.catalog_price_history(loaders.crawl_feed(meta_lines_in(spark, data_dir)))
+
+
+def price_at_review(spark, data_dir):
+    """The price in force when each review was written."""
+    loaded = loaders.load_reviews(spark, review_lines_in(spark, data_dir), run_dir(spark, "price_at_review"))
+    reviews = _reviews(spark, data_dir).select(norm.REVIEW_COLUMNS).unionByName(loaded.select(norm.REVIEW_COLUMNS))
+    return price_history.price_at_review(reviews, written(catalog_price_history(spark, data_dir), "price_at_review"))
+
+
+def reviewer_retention(spark, data_dir):
+    """Reviewers who started in a year and still write in later ones."""
+    return readers.reviewer_retention(_reviews(spark, data_dir))
+
+
+def shelf_keywords(spark, data_dir, k=20):
+    """The words most typical of the reviews on each top-level shelf."""
+    return wording.shelf_keywords(reviews_in(spark, data_dir), books_in(spark, data_dir), k)
+
+
+def rating_from_text(spark, data_dir):
+    """Predicted rating of club reviews that are unrated or set aside (every
+    fifth id), learned from the wording of the others."""
+    reviews = spark.read.parquet(table_path(data_dir, "club_reviews"))
+    return wording.rating_from_text(reviews, F.col("review_id") % 5 != 0)
+
+
+def next_book_sequences(spark, data_dir, least=20):
+    """Sequences of books that many readers rate one after another."""
+    return readers.next_book_sequences(spark.read.parquet(table_path(data_dir, "reader_ratings")), least)

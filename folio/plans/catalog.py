@@ -26,13 +26,15 @@ def book_prices(books: DataFrame) -> DataFrame:
 
 
 def category_paths(books: DataFrame) -> DataFrame:
-    """Distinct decoded category paths with their depth and listing count."""
+    """Decoded category paths, distinct by their text, with their depth (the
+    smallest, where labels with commas make different lists read alike) and
+    listing count."""
     path = C.decode_path("category")
     return (
         books.where(F.size("category") > 0)
         .select(C.path_label(path).alias("category"), F.size(path).alias("depth"))
-        .groupBy("category", "depth")
-        .agg(F.count(F.lit(1)).alias("listing_count"))
+        .groupBy("category")
+        .agg(F.min("depth").alias("depth"), F.count(F.lit(1)).alias("listing_count"))
     )
 
 

@@ -28,7 +28,10 @@ def label_review_counts(reviews: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def category_rollup_counts(reviews: DataFrame, books: DataFrame) -> DataFrame:
-    """Reviews under every path prefix, so parents include their children."""
+    """Reviews under every path prefix, so parents include their children.
+
+    Paths are told apart by their text alone. Where labels with commas make
+    different lists read alike, the smallest depth is given."""
     prefixes = books.where(F.size("category_path") > 0).select(
         "asin",
         F.explode(
@@ -37,7 +40,9 @@ def category_rollup_counts(reviews: DataFrame, books: DataFrame) -> DataFrame:
     )
     keyed = prefixes.select("asin", C.path_label("prefix").alias("category"), F.size("prefix").alias("depth"))
     paired = with_books(review_stats(reviews), keyed)
-    return paired.groupBy("category", "depth").agg(F.sum("rows").alias("review_count"))
+    return paired.groupBy("category").agg(
+        F.min("depth").alias("depth"), F.sum("rows").alias("review_count")
+    )
 
 
 def monthly_reviews_by_shelf(reviews: DataFrame, books: DataFrame) -> DataFrame:

@@ -6,6 +6,6 @@ WITH p AS (
 ), k AS (
   SELECT asin, '[' || array_to_string(list_slice(path, 1, depth), ', ') || ']' AS category, CAST(depth AS INTEGER) AS depth FROM pre
 )
-SELECT k.category, k.depth, CAST(count(*) AS BIGINT) AS review_count
+SELECT k.category, min(k.depth) AS depth, CAST(count(*) AS BIGINT) AS review_count
 FROM book_reviews r JOIN k ON r.asin = k.asin
-GROUP BY k.category, k.depth
+GROUP BY k.category

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from folio.operators.normalize import REVIEW_COLUMNS, normalize_reviews
-from folio.schemas import TYPED_REVIEW_COLUMNS
+from folio.schemas import BOOK_FIELDS, TYPED_REVIEW_COLUMNS
 from folio.sources import json_lines as J
 from folio.sources.sinks import write_parquet
 
@@ -90,18 +90,25 @@ def crawl_feed(meta_lines: DataFrame) -> DataFrame:
     return jsonl.unionByName(pretty).where(F.col("asin").isNotNull())
 
 
+# Where a catalog row comes from; null for listings that no crawl has touched.
+_ORIGIN = ["crawl_ts", "source_file", "line_no"]
+
+
 def latest_records(feed: DataFrame) -> DataFrame:
     """Latest record per asin (by crawl_ts, then source_file, then line_no).
 
     ``max_by`` is an ordinary aggregate with map-side partial results, so an
     asin crawled very often is reduced inside each task before the shuffle.
     """
-    order = F.struct("crawl_ts", "source_file", "line_no")
-    record = F.struct(*CATALOG_COLUMNS)
-    return feed.groupBy("asin").agg(F.max_by(record, order).alias("rec")).select("rec.*")
+    record = F.struct(*CATALOG_COLUMNS, *_ORIGIN[1:])
+    return feed.groupBy("asin").agg(F.max_by(record, F.struct(*_ORIGIN)).alias("rec")).select("rec.*")
 
 
 _VERSIONS = T.StructType([T.StructField("version", T.LongType())])
+_CATALOG = T.StructType(
+    [f for name in CATALOG_COLUMNS for f in BOOK_FIELDS if f.name == name]
+    + [T.StructField("crawl_ts", T.TimestampType()), T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
+)
 
 
 def catalog_version(spark: SparkSession, table: str) -> int:
@@ -115,9 +122,21 @@ def catalog_version(spark: SparkSession, table: str) -> int:
     return finished.agg(F.max("version")).first()[0] or 0
 
 
+def _stored_catalog(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.schema(_CATALOG).parquet(f"{table}/version={version}")
+
+
 def read_catalog(spark: SparkSession, table: str) -> DataFrame:
     """The merged catalog as the last finished upsert left it."""
-    return spark.read.parquet(f"{table}/version={catalog_version(spark, table)}").select(*CATALOG_COLUMNS)
+    return _stored_catalog(spark, table, catalog_version(spark, table)).select(*CATALOG_COLUMNS)
+
+
+def catalog_changes(spark: SparkSession, table: str, after: int, upto: int) -> DataFrame:
+    """The asins whose records were replaced or added by versions ``after`` + 1 to ``upto``."""
+    schema = T.StructType([_CATALOG["asin"]])
+    if upto <= after:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/changes/version={v}" for v in range(after + 1, upto + 1)]).distinct()
 
 
 def upsert_catalog(spark: SparkSession, books: DataFrame, meta_lines: DataFrame, table: str) -> DataFrame:
@@ -125,22 +144,32 @@ def upsert_catalog(spark: SparkSession, books: DataFrame, meta_lines: DataFrame,
 
     A missing table starts from ``books``. Every asin with feed
     records ends with exactly its latest record; other listings stay as they
-    are (repeats included). Each run writes a new version and then records it
-    as finished, so a run that stops midway leaves the last version in force.
+    are (repeats included). A record that arrives late does not replace a newer
+    one. Each run that changes something writes a new version and then records
+    it as finished, so a run that stops midway leaves the last version in force.
     Running again with the same feed leaves the table unchanged.
     """
     version = catalog_version(spark, table)
     if version:
-        current = read_catalog(spark, table)
+        current = _stored_catalog(spark, table, version)
     else:
-        current = books.select(*CATALOG_COLUMNS[:-1], F.lit(None).cast(T.TimestampType()).alias("crawl_ts"))
-    latest = latest_records(crawl_feed(meta_lines))
-    merged = (
-        current.join(latest.select("asin"), "asin", "left_anti")
-        .select(*CATALOG_COLUMNS)
-        .unionByName(latest.select(*CATALOG_COLUMNS))
+        current = books.select(*CATALOG_COLUMNS[:-1], *[F.lit(None).cast(_CATALOG[c].dataType).alias(c) for c in _ORIGIN])
+    held = current.where(F.col("crawl_ts").isNotNull()).select("asin", F.struct(*_ORIGIN).alias("_held"))
+    newer = (
+        latest_records(crawl_feed(meta_lines))
+        .join(held, "asin", "left")
+        .where(F.col("_held").isNull() | (F.struct(*_ORIGIN) > F.col("_held")))
+        .select(*_CATALOG.names)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    write_parquet(merged, f"{table}/version={version + 1}")
+    try:
+        if version and newer.isEmpty():
+            return read_catalog(spark, table)
+        write_parquet(newer.select("asin"), f"{table}/changes/version={version + 1}")
+        merged = current.join(newer.select("asin"), "asin", "left_anti").select(*_CATALOG.names).unionByName(newer)
+        write_parquet(merged, f"{table}/version={version + 1}")
+    finally:
+        newer.unpersist()
     write_parquet(spark.createDataFrame([(version + 1,)], _VERSIONS), f"{table}/finished", mode="append")
     return read_catalog(spark, table)
 

@@ -28,6 +28,7 @@ from folio.sources.tables import (
     reviews_in,
     table_path,
 )
+from folio.streaming import bursts
 from folio.streaming import reviews as streaming
 
 # Default parameters of the jobs.
@@ -567,3 +568,11 @@ def rating_from_text(spark, data_dir):
 def next_book_sequences(spark, data_dir, least=20):
     """Sequences of books that many readers rate one after another."""
     return readers.next_book_sequences(spark.read.parquet(table_path(data_dir, "reader_ratings")), least)
+
+
+def stream_review_bursts(spark, data_dir, root=None):
+    """Spells of many reviews of a book, found while reviews stream in."""
+    root = root or run_dir(spark, "stream_review_bursts")
+    q = bursts.start_review_bursts(_review_stream(spark, data_dir), f"{root}/bursts", f"{root}/checkpoint", trigger=_ONCE)
+    q.awaitTermination()
+    return bursts.review_bursts(spark, f"{root}/bursts")

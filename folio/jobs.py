@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import normalize as norm
-from folio.plans import approx, catalog, collaborative, formats, graph, price_history, pricing, rankings, readers, recommend, similarity, trends, wording
+from folio.plans import approx, catalog, collaborative, fairness, formats, graph, identities, price_history, pricing, rankings, readers, recommend, similarity, trends, wording
 from folio.plans import categories as hierarchy
 from folio.plans import reviews as review_plans
 from folio.session import run_dir, written
@@ -576,3 +576,13 @@ def stream_review_bursts(spark, data_dir, root=None):
     q = bursts.start_review_bursts(_review_stream(spark, data_dir), f"{root}/bursts", f"{root}/checkpoint", trigger=_ONCE)
     q.awaitTermination()
     return bursts.review_bursts(spark, f"{root}/bursts")
+
+
+def author_identities(spark, data_dir):
+    """The person behind each author record of several catalogs."""
+    return identities.author_identities(spark.read.parquet(table_path(data_dir, "author_records")))
+
+
+def fair_book_ratings(spark, data_dir):
+    """Book ratings that allow for how generously their readers rate."""
+    return fairness.fair_book_ratings(spark.read.parquet(table_path(data_dir, "reader_ratings")))

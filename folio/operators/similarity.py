@@ -51,9 +51,9 @@ def normalized_text(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
 
 
-def shingle_rows(docs: DataFrame, key: str, text: str, k: int = 5) -> DataFrame:
-    """(key, h): distinct 64-bit hashes of all k-character shingles of each
-    whole text; a text shorter than k is one shingle.
+def shingle_sets(docs: DataFrame, key: str, text: str, k: int = 5) -> DataFrame:
+    """(key, shingles): distinct 64-bit hashes of all k-character shingles of
+    each whole text; a text shorter than k is one shingle.
 
     The text is split into characters once and Spark ML's NGram joins
     neighbouring characters, which is linear in the text length (cutting
@@ -62,4 +62,4 @@ def shingle_rows(docs: DataFrame, key: str, text: str, k: int = 5) -> DataFrame:
     chars = docs.select(key, F.split(F.col(text), "").alias("_chars"))
     grams = NGram(n=k, inputCol="_chars", outputCol="_grams").transform(chars)
     whole = F.when(F.size("_grams") > 0, F.col("_grams")).otherwise(F.array(F.array_join("_chars", " ")))
-    return grams.select(key, F.explode(F.array_distinct(F.transform(whole, lambda g: F.xxhash64(g)))).alias("h"))
+    return grams.select(key, F.array_distinct(F.transform(whole, lambda g: F.xxhash64(g))).alias("shingles"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from folio.operators import similarity as SIM
 from folio.operators.graph import connected_components
 from folio.plans.reviews import RAW_REVIEW_COLUMNS
+from folio.session import written
 
 
 def co_reviewed_pairs(reviews: DataFrame, m: int = 3, tile_size: int = 2000) -> DataFrame:
@@ -47,68 +48,64 @@ def near_duplicate_reviews(
     reviews: DataFrame,
     threshold: float = 0.8,
     shingle: int = 5,
-    bands: int = 16,
+    bands: int = 20,
     rows: int = 4,
 ) -> DataFrame:
     """Groups of reviews whose texts are near copies.
 
-    Texts are lower-cased with spacing collapsed and cut into character
-    shingles over their whole length. The shingles become rows, and one
-    grouped aggregation takes, per review, the minimum of each of the
-    ``bands * rows`` MinHash functions. Signatures split into bands send
-    likely copies to a common bucket; each review is linked to the smallest
-    review of each of its buckets (a star, never all pairs of a bucket), the
-    link is kept when the signatures agree on at least ``threshold`` of
-    their positions (an estimate of the shingle Jaccard similarity), and
-    groups are the connected components of the kept links.
+    Texts are lower-cased with spacing collapsed, equal ones are taken once, and
+    cut into character shingles over their whole length. ``bands * rows``
+    MinHash values per text, split into bands, send likely copies to common
+    buckets. Every text of a bucket is compared with two of its texts, chosen
+    anew by hash in each band (never all pairs of a bucket). A link needs a
+    Jaccard similarity of the real shingle sets of ``threshold`` or more; two
+    texts just at 0.8 share no bucket in about 3 of 100,000 cases. Groups are
+    the connected components of the links.
 
-    ``reviews`` are raw. Returns one row per review in a group of two or
-    more: review_key, asin, reviewerID, group_key (smallest key of the
-    group), group_size.
+    ``reviews`` are raw; those without text are in no group. Returns one row
+    per review in a group of two or more: review_key, asin, reviewerID,
+    group_key (smallest key of the group), group_size.
     """
     num = bands * rows
     text = SIM.normalized_text(F.col("reviewText"))
     docs = (
         reviews.select(review_key(reviews).alias("review_key"), "asin", "reviewerID", text.alias("text"))
         .where(F.col("text") != "")
+        .withColumn("id", F.md5(F.col("text").cast("binary")))
         .dropDuplicates(["review_key"])
     )
-    shingles = SIM.shingle_rows(docs, "review_key", "text", shingle)
-    sig = (
-        shingles.groupBy("review_key")
+    sets = written(SIM.shingle_sets(docs.select("id", "text").dropDuplicates(["id"]), "id", "text", shingle), "near_duplicate_reviews")
+    least = (
+        sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("h"))
+        .groupBy("id", "n")
         .agg(*[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(num)])
-        .select("review_key", F.array(*[F.col(f"m{i}") for i in range(num)]).alias("sig"))
-        .checkpoint()
     )
-    banded = sig.select(
-        "review_key",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket"))
-                for b in range(bands)
-            ])
-        ).alias("bb"),
-    ).select("review_key", "bb.band", "bb.bucket")
-    reps = banded.groupBy("band", "bucket").agg(F.min("review_key").alias("rep"))
-    links = (
-        banded.join(reps, ["band", "bucket"])
-        .where(F.col("review_key") != F.col("rep"))
-        .select("review_key", "rep")
+    buckets = [
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{i}") for i in range(b * rows, (b + 1) * rows)]).alias("bucket"))
+        for b in range(bands)
+    ]
+    banded = least.select("id", "n", F.explode(F.array(*buckets)).alias("b")).select("id", "n", "b.band", "b.bucket").checkpoint()
+    text_of, drawn = F.struct("id", "n"), F.xxhash64("band", "id")
+    chosen = banded.groupBy("band", "bucket").agg(F.array(F.min_by(text_of, drawn), F.max_by(text_of, drawn)).alias("chosen"))
+    pairs = (
+        banded.join(chosen, ["band", "bucket"])
+        .select("id", "n", F.explode("chosen").alias("c"))
+        # Sets of too different sizes can't be similar enough.
+        .where((F.col("id") != F.col("c.id")) & (F.least("n", "c.n") >= F.greatest("n", "c.n") * threshold))
+        .select(F.least("id", "c.id").alias("u"), F.greatest("id", "c.id").alias("v"))
         .distinct()
     )
-    agree = F.size(F.filter(F.zip_with("sig", "rep_sig", lambda x, y: x == y), lambda e: e)) / F.lit(num)
-    checked = (
-        links.join(sig, "review_key")
-        .join(sig.select(F.col("review_key").alias("rep"), F.col("sig").alias("rep_sig")), "rep")
-        .where(agree >= threshold)
-        .select(F.col("review_key").alias("u"), F.col("rep").alias("v"))
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    links = (
+        pairs.join(sets.alias("a"), F.col("u") == F.col("a.id"))
+        .join(sets.alias("b"), F.col("v") == F.col("b.id"))
+        .where(shared >= threshold * (F.size("a.shingles") + F.size("b.shingles") - shared))
+        .select("u", "v")
         .checkpoint()
     )
-    members = checked.select(F.col("u").alias("id")).unionByName(checked.select(F.col("v").alias("id"))).distinct()
-    groups = connected_components(members, checked)
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        groups.join(sizes, "component")
-        .join(docs.select(F.col("review_key").alias("id"), "asin", "reviewerID"), "id")
-        .select(F.col("id").alias("review_key"), "asin", "reviewerID", F.col("component").alias("group_key"), "group_size")
+    linked = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id"))).distinct()
+    members = docs.join(connected_components(linked, links), "id", "left").select(
+        "review_key", "asin", "reviewerID", F.coalesce("component", "id").alias("_group")
     )
+    groups = members.groupBy("_group").agg(F.min("review_key").alias("group_key"), F.count(F.lit(1)).alias("group_size"))
+    return members.join(groups.where(F.col("group_size") > 1), "_group").select("review_key", "asin", "reviewerID", "group_key", "group_size")

@@ -66,6 +66,35 @@ def test_near_duplicates_group_copies_and_leave_others(spark):
     assert all(r.group_size == len(groups[r.group_key]) for r in got)
 
 
+def test_near_duplicates_just_above_the_threshold_are_found(spark):
+    # Made-up review texts: 200 pairs that differ in some words.
+    rng = random.Random(8)
+
+    def word():
+        return "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+
+    def similarity(a, b):
+        a, b = ({t[i : i + 5] for i in range(len(t) - 4)} for t in (a, b))
+        return len(a & b) / len(a | b)
+
+    rows, expected, near = [], set(), 0
+    for i in range(200):
+        words = [word() for _ in range(100)]
+        a = " ".join(words)
+        for at in rng.sample(range(100), rng.choice([5, 6, 7, 8])):
+            words[at] = word()
+        b = " ".join(words)
+        rows += [_review(f"a{i}", a), _review(f"b{i}", b)]
+        if similarity(a, b) >= 0.8:
+            expected.add((f"a{i}", f"b{i}"))
+            near += similarity(a, b) < 0.87
+    assert near > 80 and len(expected) < 200
+    groups = {}
+    for r in near_duplicate_reviews(spark.createDataFrame(rows, SCHEMA)).collect():
+        groups.setdefault(r.group_key, []).append(r.asin)
+    assert {tuple(sorted(g)) for g in groups.values()} == expected
+
+
 def test_dense_ids_are_a_permutation(spark):
     keys = spark.createDataFrame([(f"k{i % 500}",) for i in range(2000)] + [(None,)], "k string")
     ids = dense_ids(keys, "k", "id", buckets=7).collect()

@@ -586,3 +586,12 @@ def author_identities(spark, data_dir):
 def fair_book_ratings(spark, data_dir):
     """Book ratings that allow for how generously their readers rate."""
     return fairness.fair_book_ratings(spark.read.parquet(table_path(data_dir, "reader_ratings")))
+
+
+def copied_review_impact(spark, data_dir, output=None):
+    """Book scores with copied club reviews set aside; the list of copies is
+    written to ``<output>/copies``."""
+    reviews = spark.read.parquet(table_path(data_dir, "club_reviews"))
+    path = f"{output or run_dir(spark, 'copied_review_impact')}/copies"
+    write_parquet(similarity.copied_reviews(reviews), path)
+    return similarity.copied_review_impact(reviews, spark.read.parquet(path))

@@ -44,14 +44,10 @@ def review_key(df: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_REVIEW_COLUMNS])), 256)
 
 
-def near_duplicate_reviews(
-    reviews: DataFrame,
-    threshold: float = 0.8,
-    shingle: int = 5,
-    bands: int = 20,
-    rows: int = 4,
+def near_copy_groups(
+    docs: DataFrame, key: str, text: str, threshold: float = 0.8, shingle: int = 5, bands: int = 20, rows: int = 4
 ) -> DataFrame:
-    """Groups of reviews whose texts are near copies.
+    """Groups of rows whose texts are near copies.
 
     Texts are lower-cased with spacing collapsed, equal ones are taken once, and
     cut into character shingles over their whole length. ``bands * rows``
@@ -62,19 +58,17 @@ def near_duplicate_reviews(
     texts just at 0.8 share no bucket in about 3 of 100,000 cases. Groups are
     the connected components of the links.
 
-    ``reviews`` are raw; those without text are in no group. Returns one row
-    per review in a group of two or more: review_key, asin, reviewerID,
-    group_key (smallest key of the group), group_size.
+    ``key`` is unique; rows without text are in no group. Returns ``key``,
+    group_key (the group's smallest key) and group_size for every row in a group
+    of two or more.
     """
     num = bands * rows
-    text = SIM.normalized_text(F.col("reviewText"))
     docs = (
-        reviews.select(review_key(reviews).alias("review_key"), "asin", "reviewerID", text.alias("text"))
+        docs.select(key, SIM.normalized_text(F.col(text)).alias("text"))
         .where(F.col("text") != "")
         .withColumn("id", F.md5(F.col("text").cast("binary")))
-        .dropDuplicates(["review_key"])
     )
-    sets = written(SIM.shingle_sets(docs.select("id", "text").dropDuplicates(["id"]), "id", "text", shingle), "near_duplicate_reviews")
+    sets = written(SIM.shingle_sets(docs.select("id", "text").dropDuplicates(["id"]), "id", "text", shingle), "near_copies")
     least = (
         sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("h"))
         .groupBy("id", "n")
@@ -104,8 +98,46 @@ def near_duplicate_reviews(
         .checkpoint()
     )
     linked = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id"))).distinct()
-    members = docs.join(connected_components(linked, links), "id", "left").select(
-        "review_key", "asin", "reviewerID", F.coalesce("component", "id").alias("_group")
+    members = docs.join(connected_components(linked, links), "id", "left").select(key, F.coalesce("component", "id").alias("_group"))
+    groups = members.groupBy("_group").agg(F.min(key).alias("group_key"), F.count(F.lit(1)).alias("group_size"))
+    return members.join(groups.where(F.col("group_size") > 1), "_group").select(key, "group_key", "group_size")
+
+
+def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Groups of reviews whose texts are near copies, as near_copy_groups finds them.
+
+    ``reviews`` are raw; exact repeats of a row are one review. Returns one row
+    per review in a group of two or more: review_key, asin, reviewerID,
+    group_key (smallest key of the group), group_size.
+    """
+    docs = reviews.select(review_key(reviews).alias("review_key"), "asin", "reviewerID", "reviewText").dropDuplicates(["review_key"])
+    groups = near_copy_groups(docs, "review_key", "reviewText", threshold)
+    return docs.join(groups, "review_key").select("review_key", "asin", "reviewerID", "group_key", "group_size")
+
+
+def copied_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews that copy another, with the one they copy: the earliest of their
+    group (without a time last; ties go to the smallest id).
+
+    ``reviews`` has review_id, unixReviewTime and reviewText. Returns review_id
+    and original_id.
+    """
+    groups = near_copy_groups(reviews, "review_id", "reviewText")
+    timed = groups.join(reviews.select("review_id", "unixReviewTime"), "review_id")
+    order = F.struct(F.col("unixReviewTime").isNull(), "unixReviewTime", "review_id")
+    originals = timed.groupBy("group_key").agg(F.min_by("review_id", order).alias("original_id"))
+    return timed.join(originals, "group_key").where(F.col("review_id") != F.col("original_id")).select("review_id", "original_id")
+
+
+def copied_review_impact(reviews: DataFrame, copies: DataFrame) -> DataFrame:
+    """Score of every book with and without copied reviews.
+
+    ``copies`` come from copied_reviews. Returns asin, review_count,
+    copied_count, avg_rating (over all reviews) and own_rating (over those that
+    are no copies); a copy counts for the book it is posted for.
+    """
+    marked = reviews.where(F.col("asin").isNotNull()).join(copies.select("review_id", F.lit(True).alias("_copy")), "review_id", "left")
+    return marked.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("review_count"), F.count("_copy").alias("copied_count"),
+        F.avg("overall").alias("avg_rating"), F.avg(F.when(F.col("_copy").isNull(), F.col("overall"))).alias("own_rating"),
     )
-    groups = members.groupBy("_group").agg(F.min("review_key").alias("group_key"), F.count(F.lit(1)).alias("group_size"))
-    return members.join(groups.where(F.col("group_size") > 1), "_group").select("review_key", "asin", "reviewerID", "group_key", "group_size")

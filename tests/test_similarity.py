@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from folio.operators.ids import dense_ids
@@ -95,6 +96,33 @@ def test_near_duplicates_just_above_the_threshold_are_found(spark):
     assert {tuple(sorted(g)) for g in groups.values()} == expected
 
 
+def test_copies_are_set_aside(spark, sf0001, scratch):
+    from folio import jobs
+
+    reviews = {r.review_id: r for r in spark.read.parquet(f"{sf0001}/club_reviews.parquet").collect()}
+    found = jobs.copied_review_impact(spark, sf0001, output=scratch).collect()
+    copies = {r.review_id: r.original_id for r in spark.read.parquet(f"{scratch}/copies").collect()}
+    assert copies and not set(copies.values()) & set(copies)
+
+    def order(i):
+        return reviews[i].unixReviewTime is None, reviews[i].unixReviewTime or 0, i
+
+    assert all(order(original) < order(copy) for copy, original in copies.items())
+    first = {}
+    for i in sorted(reviews, key=order):  # exact copies follow the same original
+        if (reviews[i].reviewText or "").strip():
+            first.setdefault(reviews[i].reviewText, i)
+            assert copies.get(i, i) == copies.get(first[reviews[i].reviewText], first[reviews[i].reviewText])
+    books = {r.asin for r in reviews.values()} - {None}
+    assert {r.asin for r in found} == books and len(found) == len(books)
+    for r in found:
+        own = [q for q in reviews.values() if q.asin == r.asin]
+        assert (r.review_count, r.copied_count) == (len(own), sum(q.review_id in copies for q in own))
+        for rating, some in ((r.avg_rating, own), (r.own_rating, [q for q in own if q.review_id not in copies])):
+            stars = [q.overall for q in some if q.overall is not None]
+            assert rating == (pytest.approx(sum(stars) / len(stars)) if stars else None)
+
+
 def test_dense_ids_are_a_permutation(spark):
     keys = spark.createDataFrame([(f"k{i % 500}",) for i in range(2000)] + [(None,)], "k string")
     ids = dense_ids(keys, "k", "id", buckets=7).collect()

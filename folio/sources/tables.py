@@ -2,14 +2,15 @@
 
 Data lives as one folder (or file) per table below a data directory:
 ``<data_dir>/book_reviews.parquet`` and ``<data_dir>/book_meta.parquet``.
-Where there is no such table, JSON Lines exports of the same records are
-read from ``book_reviews.json`` and ``book_meta.json``.
+Where there is no such table, JSON exports of the same records are read from
+``book_reviews.json`` and ``book_meta.json``: one object a line, or indented.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.schemas import (
     BOOK_SCHEMA,
@@ -62,13 +63,21 @@ def read_meta_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(META_LINE_SCHEMA).parquet(path)
 
 
+def json_layout(spark: SparkSession, path: str) -> str:
+    """'pretty' if the first line with text is a lone '{', as in indented
+    objects, else 'json' (JSON Lines). All files of a table share one layout."""
+    first = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
+    return "pretty" if first is not None and first.value.strip() == "{" else "json"
+
+
 def _parquet_or_json(spark: SparkSession, data_dir: str, name: str, read) -> DataFrame:
     try:
         return read(spark, table_path(data_dir, name))
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return read(spark, f"{data_dir.rstrip('/')}/{name}.json", fmt="json")
+        path = f"{data_dir.rstrip('/')}/{name}.json"
+        return read(spark, path, fmt=json_layout(spark, path))
 
 
 def reviews_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +105,6 @@ def read_pretty_json(spark: SparkSession, path: str, schema) -> DataFrame:
     back and each piece parsed with the declared schema. Pieces that do not
     parse keep the text in ``_corrupt_record``.
     """
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     from folio.functions.columns import strip_whitespace

@@ -272,3 +272,14 @@ def test_a_job_reads_json_lines(spark, sf001, scratch):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.json(f"{scratch}/{name}.json")
     want, got = (sorted(map(repr, jobs.top_authors(spark, d).collect())) for d in (sf001, scratch))
     assert got == want and got
+
+
+def test_jobs_tell_indented_json_from_lines(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/indented")
+    records = [{"asin": "b1", "overall": 4.0, "style": {"Format:": " Hardcover"}}, {"asin": "b2", "overall": 2.0}]  # made up for the test
+    with open(f"{scratch}/indented/book_reviews.json", "w") as out:
+        out.writelines(json.dumps(r, indent=2) + "\n" for r in records)
+    got = {(r.asin, r.overall, (r.style or {}).get("Format:")) for r in reviews_in(spark, f"{scratch}/indented").collect()}
+    assert got == {("b1", 4.0, " Hardcover"), ("b2", 2.0, None)}

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import NGram
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.arrays import Texts, mix
+
+_LOW = np.uint64((1 << 52) - 1)
+_FACTORS = mix(np.arange(256, dtype=np.uint64), 8) | np.uint64(1)
+
 
 def tiled_pair_counts(members: DataFrame, group: str, item: str, tile_size: int = 2000) -> DataFrame:
     """Count, for every pair of items a < b, the groups containing both.
@@ -51,15 +57,39 @@ def normalized_text(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
 
 
-def shingle_sets(docs: DataFrame, key: str, text: str, k: int = 5) -> DataFrame:
-    """(key, shingles): distinct 64-bit hashes of all k-character shingles of
-    each whole text; a text shorter than k is one shingle.
+def shingle_sets(texts: pa.Array, k: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of ``k`` characters of each text: set sizes, text numbers and 52-bit hashes, both sorted.
 
-    The text is split into characters once and Spark ML's NGram joins
-    neighbouring characters, which is linear in the text length (cutting
-    substrings by position would rescan long texts for every shingle).
+    A text shorter than ``k`` is one shingle, an empty one has none. At most 4096 texts.
     """
-    chars = docs.select(key, F.split(F.col(text), "").alias("_chars"))
-    grams = NGram(n=k, inputCol="_chars", outputCol="_grams").transform(chars)
-    whole = F.when(F.size("_grams") > 0, F.col("_grams")).otherwise(F.array(F.array_join("_chars", " ")))
-    return grams.select(key, F.array_distinct(F.transform(whole, lambda g: F.xxhash64(g))).alias("shingles"))
+    whole = Texts(texts, lower=False)
+    begin = np.append(np.flatnonzero((whole.bytes & 0xC0) != 0x80), len(whole.bytes))  # of each character
+    bounds = np.searchsorted(begin, whole.bounds)
+    length = np.diff(bounds)
+    count = np.where(length > 0, np.maximum(length - k + 1, 1), 0)
+    doc = np.repeat(np.arange(len(count)), count)
+    first = np.arange(len(doc)) + (bounds[:-1] - np.cumsum(count) + count)[doc]
+    hashes = whole.hashes(begin[first], begin[np.minimum(first + k, bounds[1:][doc])])
+    both = np.unique(doc.astype(np.uint64) << np.uint64(52) | hashes & _LOW)
+    doc = (both >> np.uint64(52)).astype(np.int64)
+    return np.bincount(doc, minlength=len(texts)), doc, both & _LOW
+
+
+def min_hashes(sizes: np.ndarray, hashes: np.ndarray, num: int) -> np.ndarray:
+    """``num`` MinHash values for each set of ``shingle_sets``, none of them empty; one row per set."""
+    starts = np.cumsum(sizes) - sizes
+    found = np.empty((len(sizes), num), np.uint64)
+    for i in range(num):
+        x = (hashes + np.uint64(i)) * _FACTORS[i % len(_FACTORS)]
+        x ^= x >> np.uint64(32)
+        found[:, i] = np.minimum.reduceat(x * np.uint64(0xD6E8FEB86659FD93), starts)
+    return found
+
+
+def shared_shingles(a: pa.Array, b: pa.Array, k: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles the texts of each row have in common, and how many in all."""
+    sides = [shingle_sets(texts, k) for texts in (a, b)]
+    both = np.sort(np.concatenate([doc.astype(np.uint64) << np.uint64(52) | hashes for _, doc, hashes in sides]))
+    twice = both[1:][both[1:] == both[:-1]] >> np.uint64(52)
+    common = np.bincount(twice.astype(np.int64), minlength=len(a))
+    return common, sides[0][0] + sides[1][0] - common

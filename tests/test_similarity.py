@@ -1,15 +1,18 @@
 """Pair counting, near copies and collaborative filtering against brute force."""
 
 import itertools
+import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from folio.operators.ids import dense_ids
-from folio.operators.similarity import tiled_pair_counts
+from folio.operators.similarity import shared_shingles, tiled_pair_counts
 from folio.plans import collaborative
 from folio.plans.similarity import near_duplicate_reviews
+from folio.session import shared_dir
 
 
 def test_tiled_pairs_equal_plain_self_join(spark):
@@ -96,6 +99,28 @@ def test_near_duplicates_just_above_the_threshold_are_found(spark):
     assert {tuple(sorted(g)) for g in groups.values()} == expected
 
 
+def test_near_copies_write_less_than_their_texts(spark):
+    # Made-up review texts without copies: nothing but their buckets has to be kept.
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(300)) for _ in range(300)]
+
+    def kept():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(shared_dir(spark).removeprefix("file:")) for f in files)
+
+    before = kept()
+    assert near_duplicate_reviews(spark.createDataFrame([_review(f"a{i}", t) for i, t in enumerate(texts)], SCHEMA)).collect() == []
+    assert kept() - before < sum(map(len, texts)) / 2
+
+
+def test_shared_shingles_equal_a_plain_count():
+    texts = ["", "abc", "abcd", "abcde", "abcdefabcde", "žluťoučký kůň", "žluťoučký kůň úpěl", "日本語の本です"]
+    pairs = list(itertools.product(texts, texts))
+    common, union = shared_shingles(pa.array([a for a, _ in pairs]), pa.array([b for _, b in pairs]))
+    for (a, b), both, either in zip(pairs, common.tolist(), union.tolist()):
+        a, b = ({t[i : i + 5] for i in range(max(len(t) - 4, 1))} - {""} for t in (a, b))
+        assert (both, either) == (len(a & b), len(a | b))
+
+
 def test_copies_are_set_aside(spark, sf0001, scratch):
     from folio import jobs
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.session import written
+
 
 def reviewer_retention(reviews: DataFrame) -> DataFrame:
     """Of the reviewers who started in a year, how many wrote again in each later one.
@@ -37,25 +38,38 @@ def next_book_sequences(ratings: DataFrame, least: int = 20) -> DataFrame:
     a reader, when first rated; books of one moment follow each other in no
     order. Returns books, readers and share: of the readers who followed the
     sequence up to its last book, how many went on to that one.
+
+    Sequences grow by one book at a time. Each reader's own sequences are joined
+    with that reader's next steps only, so the work follows what readers did, not
+    the number of readers times that of sequences.
     """
     first = (
         ratings.where(F.col("unixReviewTime").isNotNull())
         .groupBy("reviewerID", "asin")
         .agg(F.min("unixReviewTime").alias("at"))
     )
+    keep = lambda table: written(table, "next_book_sequences")
+
+    def often(followed: DataFrame) -> DataFrame:
+        return keep(followed.groupBy("books").agg(F.count(F.lit(1)).alias("readers")).where(F.col("readers") >= least))
+
     # A book with fewer readers is part of no such sequence.
-    known = first.groupBy("asin").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least)
-    moments = first.join(known.select("asin"), "asin", "left_semi").groupBy("reviewerID", "at").agg(F.collect_list("asin").alias("books"))
-    sequences = moments.groupBy("reviewerID").agg(F.sort_array(F.collect_list(F.struct("at", "books"))).alias("s")).select(
-        F.col("s.books").alias("sequence")
-    ).checkpoint()
-    n = sequences.count()
-    # The share is a little below the wanted number of readers, so that rounding up gives just that number.
-    miner = PrefixSpan(minSupport=min(1.0, (least - 0.5) / max(n, 1)), maxPatternLength=2**31 - 1)
-    if n < least:
-        return sequences.limit(0).select(F.flatten("sequence").alias("books"), F.lit(0).cast("long").alias("readers"), F.lit(0.0).alias("share"))
-    found = miner.findFrequentSequentialPatterns(sequences)
-    single = found.where(F.forall("sequence", lambda x: F.size(x) == 1)).select(F.flatten("sequence").alias("books"), F.col("freq").alias("readers")).checkpoint()
+    found = often(first.select(F.array("asin").alias("books")))
+    rated = keep(first.join(found.select(F.col("books")[0].alias("asin")), "asin", "left_semi"))
+    same_reader = F.col("a.reviewerID") == F.col("b.reviewerID")
+    followed = rated.alias("a").join(rated.alias("b"), same_reader & (F.col("a.at") < F.col("b.at"))).select(
+        "a.reviewerID", F.array("a.asin", "b.asin").alias("books")
+    )
+    single, steps = found, None
+    while not found.isEmpty():
+        found = often(followed)
+        single = single.unionByName(found)
+        # Who follows a sequence goes on to a longer one by a step that is frequent itself.
+        held = keep(followed.join(found, "books", "left_semi"))
+        steps = held if steps is None else steps
+        followed = held.alias("a").join(steps.alias("b"), same_reader & (F.element_at("a.books", -1) == F.col("b.books")[0])).select(
+            "a.reviewerID", F.concat("a.books", F.slice("b.books", 2, 1)).alias("books")
+        )
     before = single.select(F.col("books").alias("_before"), F.col("readers").alias("_began"))
     return (
         single.where(F.size("books") > 1)

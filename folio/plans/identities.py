@@ -9,6 +9,9 @@ compared pairs, and how often among random ones.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +40,31 @@ def name_parts(name: str) -> tuple[Column, Column]:
     return F.when(given != "", given), F.element_at(words, -1)
 
 
+def _block_keys(of: str = "") -> list[list[Column]]:
+    """What the profiles of each kind of block have in common; ``of`` is the alias of the profiles."""
+    surname, given, year, city, publisher = (F.col(of + c) for c in ("surname", "given", "birth_year", "city", "publisher"))
+    initial, start = F.substring(given, 1, 1), F.substring(surname, 1, 2)
+    return [
+        [surname, initial, year], [surname, initial, city], [surname, initial, publisher], [surname, given],
+        [given, year], [initial, start, year, city], [initial, start, city, publisher], [initial, start, year, publisher],
+    ]
+
+
 def _blocks() -> Column:
-    """Keys of the blocks of a profile; a key with an unknown part is left out."""
-    initial, start = F.substring("given", 1, 1), F.substring("surname", 1, 2)
-    keys = [
-        ("surname", initial, "birth_year"), ("surname", initial, "city"), ("surname", initial, "publisher"), ("surname", "given"),
-        ("given", "birth_year"), (initial, start, "birth_year", "city"), (initial, start, "city", "publisher"), (initial, start, "birth_year", "publisher"),
+    """The kind and key of each block of a profile; a key with an unknown part is left out."""
+    made = [
+        F.struct(F.lit(i).alias("kind"), F.concat(F.lit(f"{i}"), *[x for k in key for x in (F.lit("|"), k.cast("string"))]).alias("key"))
+        for i, key in enumerate(_block_keys())
     ]
-    made = [F.concat(F.lit(f"{i}"), *[x for k in key for x in (F.lit("|"), F.col(k).cast("string") if isinstance(k, str) else k)]) for i, key in enumerate(keys)]
-    return F.filter(F.array(*made), lambda k: k.isNotNull())
+    return F.filter(F.array(*made), lambda b: b["key"].isNotNull())
+
+
+def _first_shared() -> Column:
+    """The first kind of block that a pair (columns of ``a`` and ``b``) shares."""
+    found = F.lit(None).cast("int")
+    for i, sides in reversed(list(enumerate(zip(_block_keys("a."), _block_keys("b."))))):
+        found = F.when(reduce(and_, (x == y for x, y in zip(*sides))), i).otherwise(found)
+    return found
 
 
 def _agreement() -> list[Column]:
@@ -121,12 +140,9 @@ def author_identities(records: DataFrame, least: float = 0.9) -> DataFrame:
     profile = list(LEVELS)
     profiles = profiled.groupBy(*profile).agg(F.min("record_id").alias("id")).checkpoint()
     keyed = profiles.select("*", F.explode(_blocks()).alias("block"))
-    pairs = (
-        keyed.alias("a").join(keyed.alias("b"), (F.col("a.block") == F.col("b.block")) & (F.col("a.id") < F.col("b.id")))
-        .select(F.col("a.id").alias("u"), F.col("b.id").alias("v"), *_agreement())
-        .dropDuplicates(["u", "v"])
-        .checkpoint()
-    )
+    # A pair counts in the first block that it shares, so pairs need not be gathered to drop repeated ones.
+    once = (F.col("a.block.key") == F.col("b.block.key")) & (F.col("a.id") < F.col("b.id")) & (_first_shared() == F.col("a.block.kind"))
+    pairs = keyed.alias("a").join(keyed.alias("b"), once).select(F.col("a.id").alias("u"), F.col("b.id").alias("v"), *_agreement()).checkpoint()
     n = profiles.count()
     tallies = pairs.select(*profile, F.lit(1).alias("n"), F.lit(0).alias("by_chance")).unionByName(
         _random_pairs(profiles, n).select(*_agreement(), F.lit(0).alias("n"), F.lit(1).alias("by_chance"))

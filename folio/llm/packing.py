@@ -9,26 +9,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.arrays import blocks
 from folio.llm.words import with_fields
 
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_CONTROLS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+# White space to a splitter but not to tokenizers, or a capital that may compose with the next character otherwise than its small letter.
+_ODD = r"[\x1c-\x1f]|[A-Z][^\x00-\x{2ff}]"
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space and keeps letters and marks apart.
+    """Token ids of texts, for a tokenizer that drops white space and case and keeps letters and marks apart.
 
-    Each stretch between white space is encoded once and then looked up, and
-    so is the word within it. Beyond ``most`` words, or a third as many
-    stretches, the memory starts afresh.
+    Each different word or run of marks is encoded once and then looked up.
+    Beyond ``most`` of them the memory starts afresh.
     """
 
-    def __init__(self, path: str, most: int = 1_200_000) -> None:
+    def __init__(self, path: str, most: int = 400_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -38,17 +40,21 @@ class WordEncoder:
         self.ends = np.zeros(max(names.values()) + 1, bool)
         self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.most = most
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters: plain ones by the model alone, others together, as each ends with a token that ends a word."""
+    def _learn(self, fresh: list[str]) -> None:
+        """Encode words by the model alone if plain, others of letters together, as each ends with a token that ends a word."""
         model = self.tokenizer.model
-        self.words.update((w, np.array([t.id for t in model.tokenize(w)], "<u4").tobytes()) for w in words if w.isascii())
-        words = [w for w in words if not w.isascii()]
+        words, rest = [], []
+        for w in fresh:
+            if w.isascii() and w.isalpha():
+                self.known[w] = np.array([t.id for t in model.tokenize(w)], "<u4").tobytes()
+            else:
+                (words if _WORD.fullmatch(w) else rest).append(w)
+        self.known.update(zip(rest, self._encode(rest)))
         for at in range(0, len(words), 10_000):
             some = words[at : at + 10_000]
             ids = np.frombuffer(self._encode([" ".join(some)])[0], "<u4")
@@ -57,26 +63,30 @@ class WordEncoder:
                 found = [ids[a:b].tobytes() for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
             else:
                 found = self._encode(some)
-            self.words.update(zip(some, found))
+            self.known.update(zip(some, found))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > self.most // 3:
+        if len(self.known) > self.most:
             self.known.clear()
-        if len(self.words) > self.most:
-            self.words.clear()
-        plain = [None if _CONTROLS.search(t) else t.split() for t in texts]
-        fresh = set().union(*(p for p in plain if p)) - self.known.keys()
-        parts = {s: m.groups() for s in fresh if (m := _PLAIN.fullmatch(s))}
-        lower = {s: word.lower() for s, (word, _) in parts.items()}
-        self._learn_words(list(set(lower.values()) - self.words.keys()))
-        marks = list({m for _, m in parts.values()} - self.words.keys() - {""})
-        self.words.update(zip(marks, self._encode(marks)))
-        self.words[""] = b""
-        self.known.update((s, self.words[lower[s]] + self.words[m]) for s, (_, m) in parts.items())
-        rest = list(fresh - parts.keys())
-        self.known.update(zip(rest, self._encode(rest)))
-        return [b"".join(map(self.known.__getitem__, p)) if p is not None else self._encode([t])[0] for p, t in zip(plain, texts)]
+        whole = pa.array(texts, pa.large_string())
+        odd = pc.match_substring_regex(whole, _ODD)
+        # A mark after a letter begins a token, so a space may stand between them.
+        apart = pc.replace_substring_regex(pc.ascii_lower(pc.if_else(odd, "", whole)), f"([{_LETTERS}])([!-&(-/:-@])", r"\1 \2")
+        split = pc.utf8_split_whitespace(apart)
+        stretches = split.values.dictionary_encode()
+        different = stretches.dictionary.to_pylist()
+        self._learn([s for s in different if s not in self.known])
+
+        # Each place in the texts takes the ids of its stretch.
+        found = [self.known[s] for s in different]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, begin = np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size
+        which = stretches.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(size[which])))
+        joined = ids[np.repeat(begin[which] - ends[:-1], size[which]) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [self._encode([t])[0] if o else joined[a:b] for t, o, a, b in zip(texts, odd.to_pylist(), cuts, cuts[1:])]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, text_col: str = "text", end_id: int = 0) -> DataFrame:

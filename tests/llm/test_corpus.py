@@ -242,6 +242,15 @@ def test_packing(docs, rows, none):
     assert packing.pack(packing.token_pieces(none.select("doc_id", "text"), path)).count() == 0
 
 
+def test_each_word_is_encoded_once():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts: capitals that compose with a mark in small letters only, odd white space, contractions, special tokens.
+    texts = ["Kaba, kaba. KABA!", "W\u030a w\u030a T\u0308x", "a\x1cb c\x85d\u3000e", "don't. it'S! a,'s 12.5a", "x<|endoftext|>.y", ""]
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
+    assert sum("kaba" in w.lower() for w in encoder.known) == 1
+
+
 def test_toxicity_is_learnt_from_other_documents(spark):
     rng = random.Random(5)
     made = [(i, f"{_text(rng, 60)} {'you blockhead. ' if i % 4 == 0 else ''}{_text(rng, 60)}") for i in range(400)]

@@ -13,7 +13,7 @@ _LOW = np.uint64((1 << 52) - 1)
 _FACTORS = mix(np.arange(256, dtype=np.uint64), 8) | np.uint64(1)
 
 
-def tiled_pair_counts(members: DataFrame, group: str, item: str, tile_size: int = 2000) -> DataFrame:
+def tiled_pair_counts(members: DataFrame, group: str, item: str, tile_size: int = 2000, task_pairs: int = 2_000_000) -> DataFrame:
     """Count, for every pair of items a < b, the groups containing both.
 
     ``members`` holds distinct (group, item) rows. A group of k items has
@@ -23,8 +23,13 @@ def tiled_pair_counts(members: DataFrame, group: str, item: str, tile_size: int
     own join key: a task then meets at most tile_size x tile_size pairs, and
     the work of a huge group spreads over many tasks. Pair counts are summed
     with map-side partial aggregation. Returns (a, b, common).
+
+    The rows are few and small beside their pairs, so the number of tasks
+    follows the pairs: each counts about ``task_pairs``, however many there are.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+    total = sizes.agg(F.sum(F.col("_k") * (F.col("_k") - 1) / 2)).first()[0] or 0
+    tasks = int(total // task_pairs) + 1
     tiles = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(tile_size))).cast("int")
     tiled = members.join(sizes, group).select(
         group, item, tiles.alias("_t"), F.pmod(F.xxhash64(item), tiles).cast("int").alias("_tile")
@@ -42,7 +47,8 @@ def tiled_pair_counts(members: DataFrame, group: str, item: str, tile_size: int
         F.explode(F.sequence(F.lit(0), F.col("_tile"))).alias("_i"),
         F.col("_tile").alias("_j"),
     )
-    pairs = left.join(right, [group, "_i", "_j"]).where(
+    cell = [group, "_i", "_j"]
+    pairs = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).where(
         (F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y"))
     ).where(F.col("_x") != F.col("_y"))
     return (

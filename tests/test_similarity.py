@@ -15,6 +15,14 @@ from folio.plans.similarity import near_duplicate_reviews
 from folio.session import shared_dir
 
 
+def test_pair_counting_takes_more_tasks_for_more_pairs(spark):
+    members = spark.range(200).selectExpr("'all' grp", "id item")
+    counts = tiled_pair_counts(members, "grp", "item", tile_size=20, task_pairs=1000)
+    assert counts.where("common = 1").count() == 200 * 199 // 2
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and ", 20" in plan
+
+
 def test_tiled_pairs_equal_plain_self_join(spark):
     rng = random.Random(3)
     rows = set()

@@ -16,6 +16,8 @@ from folio.llm.words import with_fields
 FEATURES = 1 << 18
 #: Besides the word itself, its beginnings of so many bytes: inflected and compound forms share them.
 STEMS = (5, 7, 9)
+#: Bytes of text that training works on at once.
+BLOCK = 1 << 18
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -51,7 +53,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: float = 0.
     """
     batch = pa.record_batch({"text": texts, "toxic": toxic})
     held, held_toxic = np.zeros(FEATURES), np.zeros(FEATURES)
-    for block in blocks(iter([batch])):
+    for block in blocks(iter([batch]), most=BLOCK):
         words, features, _ = _sentences(block.column("text"))
         pairs = np.unique(words.doc.astype(np.int64)[:, None] * FEATURES + features)
         held += np.bincount(pairs % FEATURES, minlength=FEATURES)
@@ -59,36 +61,38 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 200, rate: float = 0.
     share = toxic.mean()
     apart = np.abs(held_toxic - share * held) >= least_pull * np.sqrt(held * share * (1 - share))
     common = (held >= least_docs) & apart
+    slots = np.flatnonzero(common)
+    slot_of = np.cumsum(common, dtype=np.int32) - 1
 
-    # The text of each sentence, and the common features with the sentence of each.
-    docs, sentences, kept = [], [], []
-    n_docs = n_sentences = 0
-    for block in blocks(iter([batch])):
+    # Of each block: its first text, the text of each sentence, and the common features with the sentence of each.
+    parts = []
+    n_docs = 0
+    for block in blocks(iter([batch]), most=BLOCK):
         words, features, first = _sentences(block.column("text"))
-        sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(features))))
+        sentence = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(features))))
         used = common[features]
-        sentences.append(np.broadcast_to(sentence[:, None], features.shape)[used] + n_sentences)
-        kept.append(features[used])
-        docs.append(words.doc[first] + n_docs)
-        n_docs, n_sentences = n_docs + len(block), n_sentences + len(first)
-    doc, sentence = np.concatenate(docs), np.concatenate(sentences)
-    slots, features = np.unique(np.concatenate(kept), return_inverse=True)
+        parts.append((n_docs, len(block), words.doc[first].astype(np.int32), np.broadcast_to(sentence[:, None], features.shape)[used], slot_of[features[used]]))
+        n_docs += len(block)
     weights, bias = np.zeros(len(slots)), -6.0
     square, square_bias = np.full(len(slots), 1e-8), 1e-8
     y = toxic.astype(float)
     for _ in range(steps):
-        z = np.clip(np.bincount(sentence, weights[features], n_sentences) + bias, -30, 30)
-        p = 1 / (1 + np.exp(-z))
-        clean = np.exp(np.bincount(doc, np.log1p(-p), len(y)))
-        pull = np.where(y == 1, -toxic_cost * clean / np.maximum(1 - clean, 1e-9), 1.0)
-        slope = pull[doc] * p / len(y)
-        grad = np.bincount(features, slope[sentence], len(slots))
+        grad, total = np.zeros(len(slots)), 0.0
+        # A text lies whole in one block, so only the sums of the slopes go from block to block.
+        for begin, n, doc, sentence, slot in parts:
+            z = np.clip(np.bincount(sentence, weights[slot], len(doc)) + bias, -30, 30)
+            p = 1 / (1 + np.exp(-z))
+            clean = np.exp(np.bincount(doc, np.log1p(-p), n))
+            pull = np.where(y[begin : begin + n] == 1, -toxic_cost * clean / np.maximum(1 - clean, 1e-9), 1.0)
+            slope = pull[doc] * p / len(y)
+            grad += np.bincount(slot, slope[sentence], len(slots))
+            total += slope.sum()
         square += grad**2
         step = rate / np.sqrt(square)
         weights -= step * grad
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
-        square_bias += slope.sum() ** 2
-        bias -= rate * slope.sum() / np.sqrt(square_bias)
+        square_bias += total**2
+        bias -= rate * total / np.sqrt(square_bias)
     full = np.zeros(FEATURES)
     full[slots] = weights
     return full, float(bias)

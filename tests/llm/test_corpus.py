@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -264,6 +265,17 @@ def test_toxicity_is_learnt_from_other_documents(spark):
     assert toxicity.score_texts(docs, untaught).where("score >= 0.5").count() == 0
 
 
+def test_toxicity_training_needs_little_memory():
+    rng = random.Random(7)
+    made = [f"{_text(rng, 700)} {'you blockhead. ' if i % 4 == 0 else ''}" for i in range(800)]
+    texts, toxic = pa.array(made, pa.large_string()), np.array([int(i % 4 == 0) for i in range(800)])
+    tracemalloc.start()
+    toxicity.train(texts, toxic, steps=2, least_pull=0.0)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20 * texts.nbytes
+
+
 def test_quality_counts(docs, rows, none):
     got = collections.Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality.judge_quality(docs).collect())
     want = collections.Counter()

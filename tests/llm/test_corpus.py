@@ -315,6 +315,19 @@ def test_pairs_do_not_depend_on_batches():
         assert {pair for b in found for pair in zip(b["u"].to_pylist(), b["v"].to_pylist())} == expected
 
 
+def test_brief_sketches_tell_sets_of_any_size_apart():
+    rng = random.Random(9)
+    for n in (40, 300, 3000):
+        base = [f"w{rng.random()}" for _ in range(n)]
+        # A twelfth of the words at the end is new: just above the limit for a link.
+        near = [*base[: n - n // 12], *(f"w{rng.random()}" for _ in range(n // 12))]
+        texts = [" ".join(w) for w in (base, near, *([f"w{rng.random()}" for _ in range(n)] for _ in range(50)))]
+        sets = near_copies.shingle_sets(pa.array(texts))
+        rows = np.concatenate((sets[0][:, None], near_copies.brief_sketches(*sets)), axis=1)
+        likely = near_copies._likely(np.repeat(rows[:1], len(rows) - 1, axis=0), rows[1:])
+        assert likely[0] and not likely[1:].any()
+
+
 def test_all_pairs_of_a_key_across_parts():
     rng = np.random.default_rng(2)
     key, part = rng.integers(0, 9, 200), rng.integers(0, 5, 200)

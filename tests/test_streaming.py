@@ -1,6 +1,7 @@
 """Streaming jobs: final results equal the batch computations, across restarts."""
 
 import datetime
+import os
 from collections import Counter
 
 import pytest
@@ -117,3 +118,11 @@ def test_late_windows_close_after_lateness(spark, data_root, scale, scratch):
     days = [r.review_day for r in many]
     assert len(days) == len(set(days))
     assert all(r.review_count <= exact[r.review_day] for r in many)
+
+
+def test_state_partitions_are_set_for_the_stream_alone(spark, sf0001, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = S.review_line_stream(spark, f"{sf0001}/review_json.parquet")
+    S.start_late_review_windows(lines, f"{scratch}/days", f"{scratch}/cp", "2 days", ONCE, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert {p for p in os.listdir(f"{scratch}/cp/state/0") if p.isdigit()} == {"0", "1", "2"}

@@ -3,7 +3,9 @@
 import itertools
 import os
 import random
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -193,3 +195,25 @@ def test_collaborative_recommendations_unread_and_held_out(spark, data_root):
         train.groupBy("user").agg(F.count(F.lit(1)).alias("c")), "user"
     )
     assert per_user.where(F.col("n") != F.least(F.lit(5), F.lit(n_items) - F.col("c"))).count() == 0
+
+
+def test_best_unread_books_equal_brute_force():
+    rng = np.random.default_rng(3)
+    users, books = (rng.integers(-2, 3, (n, 2)).astype(np.float32) for n in (40, 90))  # small numbers, so many scores tie
+    read = {(u, b) for u in range(40) for b in range(90) if rng.random() < 0.1 or (u == 7 and b > 2)}
+    pairs = tuple(np.array(x) for x in zip(*sorted(read)))
+    row, book, score = collaborative._best(users, books, pairs, 5, block=16)
+    scores = users @ books.T
+    want = [(u, b, scores[u, b]) for u in range(40) for b in sorted((b for b in range(90) if (u, b) not in read), key=lambda b: (-scores[u, b], b))[:5]]
+    assert list(zip(row, book, score)) == want
+
+
+def test_unread_books_are_found_in_all_parts_of_the_catalog(spark):
+    schema = "id int, features array<float>"
+    factors = lambda n: spark.createDataFrame([(i, [float(i * 7 % n), 1.0]) for i in range(n)], schema)
+    model = SimpleNamespace(mean=1.0, model=SimpleNamespace(userFactors=factors(6), itemFactors=factors(30)))
+    ratings = spark.createDataFrame([(u, i) for u in range(6) for i in range(u, 30, 4)], "user int, item int")
+    found = collaborative.recommend_unread(model, ratings, 4, most=10, task_scores=50).collect()
+    score = lambda u, i: (u * 7 % 6) * (i * 7 % 30) + 2.0
+    want = {(u, i, score(u, i), n + 1) for u in range(6) for n, i in enumerate(sorted(set(range(30)) - set(range(u, 30, 4)), key=lambda i: (-score(u, i), i))[:4])}
+    assert {(r.user, r.item, r.score, r["rank"]) for r in found} == want

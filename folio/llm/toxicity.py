@@ -16,7 +16,7 @@ from folio.llm.words import with_fields
 FEATURES = 1 << 18
 #: Besides the word itself, its beginnings of so many bytes: inflected and compound forms share them.
 STEMS = (5, 7, 9)
-#: Bytes of text that training works on at once.
+#: Bytes of text that are worked on at once: the arrays of their words take many times as much.
 BLOCK = 1 << 18
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
@@ -133,7 +133,7 @@ def score_texts(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str
         used, some, bias = shared.value
         weights = np.zeros(FEATURES)
         weights[used] = some
-        for block in blocks(batches, text_col):
+        for block in blocks(batches, text_col, most=BLOCK):
             words, features, first = _sentences(block.column(text_col))
             chance = _chances(features, first, weights, bias)
             doc = words.doc[first]

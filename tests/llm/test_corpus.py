@@ -265,6 +265,18 @@ def test_toxicity_is_learnt_from_other_documents(spark):
     assert toxicity.score_texts(docs, untaught).where("score >= 0.5").count() == 0
 
 
+def test_toxicity_scoring_needs_little_memory(spark, monkeypatch):
+    docs = spark.createDataFrame([("",)], "text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run = toxicity.score_texts(docs, (np.zeros(toxicity.FEATURES), -6.0))
+    batch = pa.record_batch({"text": pa.array(["some plain words of a text. " * 100] * 1000)})
+    tracemalloc.start()
+    scored = sum(len(block) for block in run(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 1000 and peak < 60e6
+
+
 def test_toxicity_training_needs_little_memory():
     rng = random.Random(7)
     made = [f"{_text(rng, 700)} {'you blockhead. ' if i % 4 == 0 else ''}" for i in range(800)]
